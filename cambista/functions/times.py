@@ -13,7 +13,7 @@ _DAY_FIRST_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 def parse_day_first(text: Column) -> Column:
     """``dd/MM/yyyy`` text to a date, strictly: two-digit day and month, four-digit
     year, a real calendar date (31/02 is null), nothing else (ISO text is null)."""
-    return F.when(text.rlike(_DAY_FIRST_TEXT), F.try_to_date(text, F.lit(DAY_FIRST)))
+    return F.when(text.rlike(_DAY_FIRST_TEXT), F.try_to_date(text, DAY_FIRST))
 
 
 def day_first(date: Column) -> Column:
