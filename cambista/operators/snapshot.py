@@ -213,3 +213,49 @@ def snapshot_document(quotes: DataFrame, run_time: dt.datetime | str, source: st
         F.lit(period).alias("period"), "count", "ok_count", "error_count", "data",
         F.transform("errs", lambda e: F.struct(e["symbol"].alias("symbol"), e["error"].alias("error")))
         .alias("errors"))
+
+
+# Closing note of the published snapshot document (value as published).
+DISCLAIMER = ("Data referencial obtenida mediante yfinance/Yahoo Finance. No usar como fuente oficial "
+              "de trading, contabilidad o reporting regulatorio.")
+
+
+def snapshot_json(quotes: DataFrame, run_time: dt.datetime | str, source: str = PROVIDER,
+                  interval: str = "15m", period: str = "5d", disclaimer: str = DISCLAIMER) -> DataFrame:
+    """The run document as one line of JSON text (non-ASCII unescaped).
+
+    Ok records carry every measure with explicit nulls and no ``error`` key; error
+    records carry only symbol, name, category, status and error. Each shape is
+    serialized from its own struct, since one struct type cannot give both.
+    """
+    from cambista.functions import json_string
+
+    times = run_time_columns(run_time)
+    ok_record = F.to_json(F.struct(
+        "symbol", "name", "category", "price", "previous_close", "change", "change_pct", "direction",
+        iso_instant(F.col("price_time")).alias("price_time"), "sparkline", "status"),
+        {"ignoreNullFields": "false"})
+    error_record = F.to_json(F.struct("symbol", "name", "category", "status", "error"),
+                             {"ignoreNullFields": "false"})
+    is_ok = F.col("status") == "ok"
+    record = F.when(is_ok, ok_record).otherwise(error_record)
+    agg = quotes.agg(
+        F.count("*").alias("n"), F.count_if(is_ok).alias("n_ok"), F.count_if(~is_ok).alias("n_err"),
+        F.array_sort(F.collect_list(F.struct("ordinal", record.alias("r")))).alias("data"),
+        F.array_sort(F.collect_list(F.when(~is_ok, F.struct("ordinal", error_record.alias("r"))))).alias("errs"))
+
+    def joined(items: str):
+        return F.concat(F.lit("["), F.array_join(F.transform(items, lambda x: x["r"]), ","), F.lit("]"))
+
+    text = F.concat(
+        F.lit('{"source":'), json_string(F.lit(source)),
+        F.lit(',"fetched_at_utc":'), json_string(times["utc"]),
+        F.lit(',"fetched_at_lima":'), json_string(times["local"]),
+        F.lit(',"interval":'), json_string(F.lit(interval)),
+        F.lit(',"period":'), json_string(F.lit(period)),
+        F.lit(',"count":'), F.col("n").cast("string"),
+        F.lit(',"ok_count":'), F.col("n_ok").cast("string"),
+        F.lit(',"error_count":'), F.col("n_err").cast("string"),
+        F.lit(',"data":'), joined("data"), F.lit(',"errors":'), joined("errs"),
+        F.lit(',"disclaimer":'), json_string(F.lit(disclaimer)), F.lit("}"))
+    return agg.select(text.alias("value"))

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "emptyValue": "", "nullValue": ""}
+# Text is carried byte for byte: Spark's CSV writer trims blanks unless told not to.
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
