@@ -77,14 +77,15 @@ def change_columns(price: Column, previous: Column) -> dict[str, Column]:
     return {"change": change, "change_pct": pct, "direction": direction}
 
 
-def quotes_from_summary(catalog: DataFrame, summary: DataFrame) -> DataFrame:
-    """One quote per catalog symbol from the per-symbol series summary.
+def quotes_from_summary(catalog: DataFrame, summary: DataFrame, on: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """One quote per catalog row from the per-symbol series summary, joined on ``on``
+    (the symbol, plus the run for a replay of many runs).
 
     The catalog is joined without a forced broadcast: it grows with the instrument
     list, and adaptive execution broadcasts it only when its measured size is under
     the threshold.
     """
-    joined = catalog.join(summary, "symbol", "left")
+    joined = catalog.join(summary, list(on), "left")
     empty = F.array().cast(T.ArrayType(T.StructType([
         T.StructField("ts", T.TimestampType()), T.StructField("close", T.DoubleType())])))
     intraday = F.coalesce(F.col("intraday"), empty)
@@ -100,7 +101,7 @@ def quotes_from_summary(catalog: DataFrame, summary: DataFrame) -> DataFrame:
         return F.when(ok, round_exact(value, digits))
 
     return joined.select(
-        "symbol", "name", "category", "ordinal",
+        *[c for c in on if c != "symbol"], "symbol", "name", "category", "ordinal",
         rounded(price, PRICE_DIGITS).alias("price"),
         rounded(previous, PRICE_DIGITS).alias("previous_close"),
         rounded(ch["change"], PRICE_DIGITS).alias("change"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambista.operators import bars as B
+from cambista.operators import replay as RP
 from cambista.operators import snapshot as S
 from cambista.session import use_utc
 from cambista.sources.tables import instrument_catalog as read_catalog
@@ -162,3 +163,12 @@ def snapshot_document(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     use_utc(spark)
     run = _run_time(spark, base, as_of)
     return S.snapshot_document(market_snapshot(spark, base, run), run)
+
+
+def snapshot_replay(spark: SparkSession, base: str) -> DataFrame:
+    """The snapshot as of every scheduled 15-minute run over the span of the bars,
+    each run seeing only the fetches made by then."""
+    use_utc(spark)
+    bars = read_table(spark, base, "price_bars").select("symbol", "interval", "ts", "seq", "close", "fetched_at")
+    first, last = RP.replay_dates(bars)
+    return RP.snapshot_replay(bars, read_catalog(spark, base), first, last)
