@@ -185,19 +185,23 @@ def bars_unpivot(wide: DataFrame, field: str = "Close", symbol: str | None = Non
     be named). A missing field gives no rows. Rows whose close is not a valid
     price are dropped.
     """
+    def column(name: str):
+        # Ticker names hold dots and other marks: quote them as identifiers.
+        return F.col("`" + name.replace("`", "``") + "`")
+
     fields = {f.name: f.dataType for f in wide.schema.fields if f.name != "ts"}
     if field in fields and isinstance(fields[field], T.StructType):
         symbols = [f.name for f in fields[field].fields]
-        pairs = [F.struct(F.lit(s).alias("symbol"), F.col(field)[s].cast(T.DoubleType()).alias("close"))
+        pairs = [F.struct(F.lit(s).alias("symbol"), column(field)[s].cast(T.DoubleType()).alias("close"))
                  for s in symbols]
     elif any(isinstance(t, T.StructType) for t in fields.values()):
-        pairs = [F.struct(F.lit(name).alias("symbol"), F.col(name)[field].cast(T.DoubleType()).alias("close"))
+        pairs = [F.struct(F.lit(name).alias("symbol"), column(name)[field].cast(T.DoubleType()).alias("close"))
                  for name, t in fields.items()
                  if isinstance(t, T.StructType) and field in t.fieldNames()]
     elif field in fields:
         if symbol is None:
             raise ValueError("a flat frame holds one symbol; name it")
-        pairs = [F.struct(F.lit(symbol).alias("symbol"), F.col(field).cast(T.DoubleType()).alias("close"))]
+        pairs = [F.struct(F.lit(symbol).alias("symbol"), column(field).cast(T.DoubleType()).alias("close"))]
     else:
         pairs = []
     if not pairs:
