@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cambista.functions import is_valid_price, parse_price
+from cambista.functions.ordering import key_seq, key_ts, order_key
 
 INTRADAY = "15m"
 DAILY = "1d"
@@ -50,9 +51,8 @@ def close_clean(ticks: DataFrame) -> DataFrame:
 
 
 def _bar_columns(df: DataFrame, interval: str) -> DataFrame:
-    return df.select("symbol", F.lit(interval).alias("interval"), "ts",
-                     F.col("last.seq").alias("seq"), F.col("last.close").alias("close"),
-                     F.col("n_ticks").cast(T.LongType()).alias("n_ticks"))
+    return df.select("symbol", F.lit(interval).alias("interval"), "ts", key_seq(F.col("k")).alias("seq"),
+                     "close", F.col("n_ticks").cast(T.LongType()).alias("n_ticks"))
 
 
 def bars_resample(ticks: DataFrame) -> DataFrame:
@@ -62,14 +62,17 @@ def bars_resample(ticks: DataFrame) -> DataFrame:
     bucket; ``n_ticks`` counts distinct valid ticks. Late ticks count by trade time.
     Daily bars are rolled up from the 15-minute bars (the day's last tick lies in
     its last non-empty quarter hour), so the ticks are aggregated once; the two
-    outputs share that one exchange.
+    outputs share that one exchange. All aggregates are hash aggregates on an
+    exact ``(ts, seq)`` key.
     """
     valid = valid_ticks(ticks).select("symbol", "ts", "seq", "close")
+    key = order_key(F.col("ts"), F.col("seq"))
     quarter = (valid.groupBy("symbol", F.window("ts", INTERVAL_LENGTH[INTRADAY]).start.alias("ts"))
-               .agg(F.max(F.struct("ts", "seq", "close")).alias("last"),
+               .agg(F.max(key).alias("k"), F.max_by("close", key).alias("close"),
                     F.count_distinct("seq").alias("n_ticks")))
     daily = (quarter.groupBy("symbol", F.window("ts", INTERVAL_LENGTH[DAILY]).start.alias("ts"))
-             .agg(F.max("last").alias("last"), F.sum("n_ticks").alias("n_ticks")))
+             .agg(F.max("k").alias("k"), F.max_by("close", "k").alias("close"),
+                  F.sum("n_ticks").alias("n_ticks")))
     return _bar_columns(quarter, INTRADAY).unionByName(_bar_columns(daily, DAILY))
 
 
@@ -77,10 +80,11 @@ def latest_bar_versions(bars: DataFrame) -> DataFrame:
     """One row per bar ``(symbol, interval, ts)``: the fetch with the latest
     ``fetched_at`` (ties: highest ``seq``). Validity is judged afterwards, so a
     revision to NaN removes the bar rather than reviving an older close."""
+    key = order_key(F.col("fetched_at"), F.col("seq"))
     return (bars.groupBy("symbol", "interval", "ts")
-            .agg(F.max(F.struct("fetched_at", "seq", "close")).alias("w"))
-            .select("symbol", "interval", "ts", F.col("w.seq").alias("seq"),
-                    F.col("w.close").alias("close"), F.col("w.fetched_at").alias("fetched_at")))
+            .agg(F.max(key).alias("k"), F.max_by("close", key).alias("close"))
+            .select("symbol", "interval", "ts", key_seq(F.col("k")).alias("seq"), "close",
+                    key_ts(F.col("k")).alias("fetched_at")))
 
 
 def lookback_bounds(as_of: dt.datetime, days: int) -> dt.datetime:
@@ -139,16 +143,15 @@ def bar_revisions(bars: DataFrame) -> DataFrame:
     (ties: highest ``seq``).
     """
     close = F.col("close")
+    key = order_key(F.col("fetched_at"), F.col("seq"))
     agg = (bars.groupBy("symbol", "interval", "ts")
            .agg(F.count_distinct("seq").alias("n_fetches"),
                 (F.count_distinct(close) + F.max(F.when(close.isNull(), 1).otherwise(0)))
                 .alias("n_closes"),
-                F.min(F.struct("fetched_at", "seq", "close")).alias("first"),
-                F.max(F.struct("fetched_at", "seq", "close")).alias("last")))
+                F.min_by(close, key).alias("first_close"),
+                F.max_by(close, key).alias("last_close")))
     return (agg.filter(F.col("n_closes") >= 2)
-            .select("symbol", "interval", "ts", "n_fetches",
-                    F.col("first.close").alias("first_close"),
-                    F.col("last.close").alias("last_close")))
+            .select("symbol", "interval", "ts", "n_fetches", "first_close", "last_close"))
 
 
 def unknown_symbol_ticks(ticks: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -168,12 +171,12 @@ def late_tick_bars(ticks: DataFrame, late_after: str = "1 hour") -> DataFrame:
     """
     valid = valid_ticks(ticks)
     late = (F.col("received_at") - F.col("ts")) > F.expr(f"INTERVAL {late_after}")
-    tick = F.struct("ts", "seq", "close")
+    key = order_key(F.col("ts"), F.col("seq"))
     bars = (valid.groupBy("symbol", F.window("ts", INTERVAL_LENGTH[INTRADAY]).start.alias("ts"))
-            .agg(F.max(tick).alias("full"), F.max(F.when(~late, tick)).alias("on_time")))
-    return (bars.filter(~F.col("full.close").eqNullSafe(F.col("on_time.close")))
-            .select("symbol", "ts", F.col("on_time.close").alias("on_time_close"),
-                    F.col("full.close").alias("full_close")))
+            .agg(F.max_by("close", key).alias("full_close"),
+                 F.max_by("close", F.when(~late, key)).alias("on_time_close")))
+    return (bars.filter(~F.col("full_close").eqNullSafe(F.col("on_time_close")))
+            .select("symbol", "ts", "on_time_close", "full_close"))
 
 
 def bars_unpivot(wide: DataFrame, field: str = "Close", symbol: str | None = None) -> DataFrame:
