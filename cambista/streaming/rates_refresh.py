@@ -83,8 +83,10 @@ class RatesRefresh:
     def __call__(self, loads: DataFrame, batch_id: int) -> None:
         spark = loads.sparkSession
         shared_dir(spark)
-        loads = loads.checkpoint()
+        # The batch is a replayable slice of input files; keep it for the steps below.
+        loads = loads.persist()
         if loads.isEmpty():
+            loads.unpersist()
             return
         ids = loads.select("load_id")
         acc = self.accounting_raw.join(ids, "load_id", "left_semi")
@@ -93,6 +95,7 @@ class RatesRefresh:
         fold_archive(spark, self.path("average_archive"), avg, R.AVERAGE)
         self._fold_loads(spark, loads, acc, avg)
         self._publish_views(spark)
+        loads.unpersist()
 
     def _fold_loads(self, spark: SparkSession, loads: DataFrame, acc: DataFrame, avg: DataFrame) -> None:
         # Last load per feed by (started_utc, load_id), over the stored winner and this batch.
