@@ -178,3 +178,15 @@ def twins_agree(docs: DataFrame, typed_raw: DataFrame, desk_currency: str = DESK
                                       F.count_if(differs).alias("n_diff"))
     counts = doc_ids.join(agg, "load_id", "left").fillna(0, ["n_doc", "n_raw", "n_diff"])
     return counts.select("load_id", "n_doc", "n_raw", "n_diff", (F.col("n_diff") == 0).alias("agree"))
+
+
+def verify_hashes(docs: DataFrame, kind: str) -> DataFrame:
+    """Audit stored hashes of scanned documents: one row per document with the stored
+    and recomputed hash and whether they agree. ``kind`` is ``accounting`` (rows in
+    ``data``) or ``average`` (the three sections)."""
+    if kind == "accounting":
+        mine = accounting_hash(F.col("fecha_publicada"), F.col("data"))
+    else:
+        mine = average_hash(F.col("fecha_publicada"), {s: F.col(s) for s in SECTIONS})
+    return docs.select("fecha_iso", "fecha_publicada", F.col("hash").alias("stored_hash"),
+                       mine.alias("content_hash"), (F.col("hash") == mine).alias("agree"))

@@ -64,3 +64,15 @@ def test_scanned_rows_hash_like_the_published_vector(spark):
                               "timestamp'2024-01-05 22:00:00' as generated_utc", "'p' as source_used")
     doc = D.accounting_documents(archive).first()
     assert doc.hash == "55049ff98a0f6d575f7c0de2951ee4c2256ebe71568c245f06aef61614c53fa9"
+
+
+def test_hash_audit_flags_a_wrong_stored_hash(spark):
+    from pyspark.sql import functions as F
+
+    root = _folder()
+    docs = spark.read.schema(P.ACCOUNTING_JSON).option("multiLine", "true").json(f"{root}/acc_{P.DATED}.json")
+    audit = D.verify_hashes(docs, "accounting").first()
+    assert audit.stored_hash == "h" and not audit.agree
+    fixed = docs.withColumn("hash", F.lit("55049ff98a0f6d575f7c0de2951ee4c2256ebe71568c245f06aef61614c53fa9"))
+    trimmed = fixed.withColumn("data", F.transform("data", lambda r: r.withField("moneda", F.rtrim(r["moneda"]))))
+    assert D.verify_hashes(trimmed, "accounting").first().agree
