@@ -236,3 +236,16 @@ def rates_run_status(loads: DataFrame, outcomes: DataFrame, accounting_archive_d
     warn = F.concat(F.lit(STATUS_WARNING), F.coalesce(F.col("error"), F.lit("no valid rows")))
     return status.select("feed", good.alias("ok"), F.when(good, ok_msg).otherwise(warn).alias("message"),
                          F.col("source_used").alias("source"), F.col("started_utc").alias("generated_utc"))
+
+
+def fixing_day_change(fixings: DataFrame) -> DataFrame:
+    """Day-over-day move of each feed's fixing rate between consecutive archived dates
+    (by date, not calendar day); the first date of a feed has no previous fixing."""
+    w = Window.partitionBy("feed").orderBy("fecha_iso")
+    prev = fixings.withColumn("prev_date", F.lag("fecha_iso").over(w)) \
+        .withColumn("prev_tc_fix", F.lag("tc_fix").over(w))
+    change = (F.col("tc_fix") - F.col("prev_tc_fix")).cast(T.DecimalType(18, 6))
+    pct = F.when(F.col("prev_tc_fix") != 0,
+                 change.cast(T.DoubleType()) / F.col("prev_tc_fix").cast(T.DoubleType()) * F.lit(100.0))
+    return prev.filter(F.col("prev_date").isNotNull()).select(
+        "feed", "fecha_iso", "prev_date", "tc_fix", "prev_tc_fix", change.alias("change"), pct.alias("change_pct"))

@@ -246,3 +246,8 @@ def twins_agree(spark: SparkSession, base: str) -> DataFrame:
     docs = _raw(spark, base, "average_docs")
     raw = R.average_typed_rows(_raw(spark, base, "average_raw"))
     return D.twins_agree(docs, raw)
+
+
+def fixing_day_change(spark: SparkSession, base: str) -> DataFrame:
+    """Day-over-day move of the fixing rate per average feed over the archive."""
+    return R.fixing_day_change(R.rates_fixing_series(average_archive(spark, base)))
