@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cambista import schemas
 from cambista.operators import rates as R
 from cambista.plans.rates import ACCOUNTING_ARCHIVE, AVERAGE_ARCHIVE, DATE_PARTITIONS
-from cambista.session import shared_dir
+from cambista.session import cut_lineage, shared_dir
 from cambista.sources.archive import read_partitioned, write_partitioned
 from cambista.sources.tables import path_exists
 
@@ -65,7 +65,7 @@ def fold_archive(spark: SparkSession, path: str, batch_raw: DataFrame, kind: str
     if stored is not None:
         competing = as_raw(stored.join(touched, DATE_PARTITIONS, "left_semi"))
         # The result replaces files it was read from: cut the lineage before writing.
-        fresh = build(batch_raw.unionByName(competing)).join(touched, DATE_PARTITIONS, "left_semi").checkpoint()
+        fresh = cut_lineage(build(batch_raw.unionByName(competing)).join(touched, DATE_PARTITIONS, "left_semi"))
     write_partitioned(fresh.select(*schema.fieldNames()), path, DATE_PARTITIONS)
 
 
@@ -107,7 +107,8 @@ class RatesRefresh:
             batch_state = batch_state.unionByName(spark.read.parquet(state_path))
         last = (batch_state.groupBy("feed")
                 .agg(F.max(F.struct("started_utc", "load_id", "kind", "source_used", "error", "fecha_iso")).alias("l"))
-                .select("feed", "l.*")).checkpoint()
+                .select("feed", "l.*"))
+        last = cut_lineage(last)
         last.write.mode("overwrite").parquet(state_path)
 
     def _publish_views(self, spark: SparkSession) -> None:
