@@ -260,3 +260,28 @@ def snapshot_json(quotes: DataFrame, run_time: dt.datetime | str, source: str =
         F.lit(',"data":'), joined("data"), F.lit(',"errors":'), joined("errs"),
         F.lit(',"disclaimer":'), json_string(F.lit(disclaimer)), F.lit("}"))
     return agg.select(text.alias("value"))
+
+
+def snapshot_document_pages(quotes: DataFrame, run_time: dt.datetime | str, page_size: int = 10_000,
+                            source: str = PROVIDER, interval: str = "15m", period: str = "5d") -> DataFrame:
+    """The run document split into pages of ``page_size`` catalog positions, one row
+    per page, for catalogs too large for one document row.
+
+    Each page carries the run metadata and the whole run's counts (one scalar
+    aggregate), then its own slice of the quote and error lists in catalog order, so
+    no group holds more than ``page_size`` quotes.
+    """
+    totals = quotes.agg(F.count("*").alias("n"), F.count_if(F.col("status") == "ok").alias("ok"),
+                        F.count_if(F.col("status") == "error").alias("err")).first()
+    times = run_time_columns(run_time)
+    page = F.floor(F.col("ordinal") / F.lit(page_size)).cast(T.LongType())
+    err = F.when(F.col("status") == "error", F.struct("ordinal", "symbol", "error"))
+    pages = quotes.groupBy(page.alias("page")).agg(
+        F.array_sort(F.collect_list(F.struct("ordinal", "symbol", "status"))).alias("data"),
+        F.array_sort(F.collect_list(err)).alias("errs"))
+    return pages.select(
+        "page", F.lit(source).alias("source"), times["utc"].alias("fetched_at_utc"),
+        times["local"].alias("fetched_at_lima"), F.lit(interval).alias("interval"), F.lit(period).alias("period"),
+        F.lit(totals["n"]).cast(T.LongType()).alias("count"), F.lit(totals["ok"]).cast(T.LongType()).alias("ok_count"),
+        F.lit(totals["err"]).cast(T.LongType()).alias("error_count"), "data",
+        F.transform("errs", lambda e: F.struct(e["symbol"].alias("symbol"), e["error"].alias("error"))).alias("errors"))

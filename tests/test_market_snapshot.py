@@ -81,3 +81,12 @@ def test_flagship_plan_has_no_python_and_pushes_time_filter(spark, sf001):
     plan = M.market_snapshot(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "PushedFilters: [" in plan and "ts" in plan
+
+
+def test_document_pages_cover_the_catalog_in_order(spark, sf001):
+    quotes = M.market_snapshot(spark, sf001)
+    whole = S.snapshot_document(quotes, "2026-03-29T23:59:59Z").first()
+    pages = S.snapshot_document_pages(quotes, "2026-03-29T23:59:59Z", page_size=4).orderBy("page").collect()
+    assert len(pages) > 1 and all(len(p.data) <= 4 for p in pages)
+    assert [d for p in pages for d in p.data] == list(whole.data)
+    assert {(p["count"], p.ok_count, p.error_count) for p in pages} == {(whole["count"], whole.ok_count, whole.error_count)}
