@@ -12,7 +12,7 @@ from cambista.plans.reference_sql import reference_sql
 from tests.conftest import assert_same
 
 
-def test_market_snapshot_matches_reference(spark, sf001):
+def test_market_snapshot_matches_its_sql(spark, sf001):
     assert_same(M.market_snapshot(spark, sf001), sf001, reference_sql("market_snapshot"))
 
 
