@@ -192,6 +192,31 @@ def rates_missing_dates(archived_dates: DataFrame) -> DataFrame:
     return weekdays.join(archived_dates.select("feed", "fecha_iso").distinct(), ["feed", "fecha_iso"], "left_anti")
 
 
+def rates_currency_coverage(archive: DataFrame) -> DataFrame:
+    """Per accounting feed and ``(pais, moneda)``, the feed's archived dates inside the
+    currency's span (its first to its last archived date) on which it is absent: rows
+    a publication dropped.
+
+    No dates-by-currencies product: the feed's archived dates are numbered once (a
+    window over the small table of distinct dates per feed), each currency's present
+    dates carry that number, and only the gaps between consecutive present dates are
+    expanded and turned back into dates by an equi-join. The work grows with the rows
+    and the missing dates, not with dates times currencies.
+    """
+    dates = archive.select("feed", "fecha_iso").distinct()
+    numbered = dates.withColumn("idx", F.row_number().over(Window.partitionBy("feed").orderBy("fecha_iso")))
+    present = (archive.select("feed", "pais", "moneda", "fecha_iso").distinct()
+               .join(numbered, ["feed", "fecha_iso"]))
+    by_currency = Window.partitionBy("feed", "pais", "moneda").orderBy("idx")
+    gaps = (present.withColumn("prev_idx", F.lag("idx").over(by_currency))
+            .withColumn("last_seen", F.lag("fecha_iso").over(by_currency))
+            .filter(F.col("idx") - F.col("prev_idx") > 1))
+    missing = gaps.select("feed", "pais", "moneda", "last_seen", F.col("fecha_iso").alias("next_seen"),
+                          F.explode(F.sequence(F.col("prev_idx") + 1, F.col("idx") - 1)).alias("idx"))
+    return (missing.join(numbered, ["feed", "idx"])
+            .select("feed", "pais", "moneda", "fecha_iso", "last_seen", "next_seen"))
+
+
 def average_crossed_quotes(archive: DataFrame) -> DataFrame:
     """Buy/sell quotes whose buy rate exceeds the sell rate (kept, but reported)."""
     return (archive.filter((F.col("tipo") == "oferta_demanda") & F.col("compra").isNotNull()

@@ -138,6 +138,11 @@ def rates_missing_dates(spark: SparkSession, base: str) -> DataFrame:
     return R.rates_missing_dates(dates)
 
 
+def rates_currency_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Archived accounting dates on which a currency is absent within its listed span."""
+    return R.rates_currency_coverage(accounting_archive(spark, base))
+
+
 def average_crossed_quotes(spark: SparkSession, base: str) -> DataFrame:
     """Archived quotes whose buy rate exceeds the sell rate."""
     return R.average_crossed_quotes(average_archive(spark, base))

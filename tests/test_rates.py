@@ -106,3 +106,22 @@ def test_latest_keeps_only_the_newest_date(spark):
     ])
     latest = R.rates_latest(R.accounting_archive(raw), ["feed", "fecha_iso", "pais"]).collect()
     assert [(r.fecha_iso, r.pais) for r in latest] == [(dt.date(2024, 1, 2), "A")]
+
+
+def test_currency_coverage_lists_only_gaps_inside_each_span(spark):
+    # Made-up archive: feed f has five dates; A is missing on two of them in a row,
+    # B starts on the third date (nothing before its first date is reported), C is
+    # present on every date, and feed g has a gap of one date for the same currency.
+    d = [dt.date(2024, 1, day) for day in (2, 3, 4, 5, 8)]
+    rows = [("f", x, "A", "a") for x in (d[0], d[3], d[4])]
+    rows += [("f", x, "B", "b") for x in (d[2], d[4])]
+    rows += [("f", x, "C", "c") for x in d]
+    rows += [("g", x, "A", "a") for x in (d[0], d[2])] + [("g", d[1], "Z", "z")]
+    archive = spark.createDataFrame(rows, "feed string, fecha_iso date, pais string, moneda string")
+    got = sorted(tuple(r) for r in R.rates_currency_coverage(archive).collect())
+    assert got == [
+        ("f", "A", "a", d[1], d[0], d[3]),
+        ("f", "A", "a", d[2], d[0], d[3]),
+        ("f", "B", "b", d[3], d[2], d[4]),
+        ("g", "A", "a", d[1], d[0], d[2]),
+    ]
