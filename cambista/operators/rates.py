@@ -243,12 +243,16 @@ def rates_run_status(loads: DataFrame, outcomes: DataFrame, accounting_archive_d
     last = (loads.groupBy("feed")
             .agg(F.max(F.struct("started_utc", "load_id", "kind", "source_used", "error")).alias("l"))
             .select("feed", "l.*"))
-    acc_counts = accounting_archive_df.groupBy("feed", "fecha_iso").agg(F.count("*").alias("filas"))
-    avg_counts = average_archive_df.groupBy("feed", "fecha_iso").agg(
-        *[F.count_if(F.col("tipo") == s).alias(s) for s in SECTIONS])
+    status = last.join(outcomes.select("load_id", "fecha_iso"), "load_id", "left")
+    # Count rows only for the one date per feed that a status names: the semi-join on
+    # the archive's partition columns lets the scan skip every other date.
+    named = status.select("feed", "fecha_iso").filter(F.col("fecha_iso").isNotNull())
+    acc_counts = (accounting_archive_df.join(named, ["feed", "fecha_iso"], "left_semi")
+                  .groupBy("feed", "fecha_iso").agg(F.count("*").alias("filas")))
+    avg_counts = (average_archive_df.join(named, ["feed", "fecha_iso"], "left_semi")
+                  .groupBy("feed", "fecha_iso").agg(*[F.count_if(F.col("tipo") == s).alias(s) for s in SECTIONS]))
     counts = acc_counts.join(avg_counts, ["feed", "fecha_iso"], "full")
-    status = (last.join(outcomes.select("load_id", "fecha_iso"), "load_id", "left")
-              .join(counts, ["feed", "fecha_iso"], "left"))
+    status = status.join(counts, ["feed", "fecha_iso"], "left")
     good = F.col("fecha_iso").isNotNull()
     head = F.concat(F.lit(STATUS_OK_PREFIX), F.col("source_used"), F.lit(" | fecha="), day_first(F.col("fecha_iso")))
 
