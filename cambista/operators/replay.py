@@ -63,21 +63,55 @@ def effective_intervals(bars: DataFrame) -> DataFrame:
                .withColumn("end", F.least(F.coalesce("next_fetch", lookback_end), lookback_end))
                .withColumn("always_valid", F.min(F.col("valid").cast(T.IntegerType())).over(key) == 1)
                .withColumn("first_start", F.min("start").over(key)))
-    # Per series, newest first: the nearest newer always-valid bar, then the cut.
-    series = Window.partitionBy("symbol", "interval").orderBy(F.desc("ts"))
-    newer = series.rowsBetween(Window.unboundedPreceding, -1)
     keys = (fetches.groupBy("symbol", "interval", "ts")
             .agg(F.first("always_valid").alias("always_valid"), F.first("first_start").alias("first_start")))
-    keys = keys.withColumn("n1", F.last(F.when(F.col("always_valid"), F.col("first_start")), ignorenulls=True)
-                           .over(newer))
-    keys = keys.withColumn("pair", F.when(F.col("always_valid") & F.col("n1").isNotNull(),
-                                          F.greatest("first_start", "n1")))
-    keys = keys.withColumn("cut", F.last("pair", ignorenulls=True).over(newer))
+    keys = newer_pair_cut(keys)
     spans = fetches.filter("valid").join(keys.select("symbol", "interval", "ts", "cut"),
                                          ["symbol", "interval", "ts"])
     return spans.withColumn("end", F.least("end", F.coalesce("cut", "end")))
 
 
+def newer_pair_cut(keys: DataFrame) -> DataFrame:
+    """Add ``cut`` to one row per bar ``(symbol, interval, ts)``: with Y and Z the next
+    two always-valid bars after this one in its series, ``cut`` is the later of their
+    ``first_start``, the instant from which both outrank it; null if there are fewer.
+
+    A window over a whole series would hold a busy symbol's entire history in one
+    task. The scan runs in two levels instead: within each UTC day of a series
+    (bars lie on their interval's grid, so a day holds at most 96), and for the
+    hand-off between days over one row per series and day, which grows with the
+    calendar and not with the rows.
+    """
+    series = ["symbol", "interval"]
+    block = [*series, "day"]
+    keys = keys.withColumn("day", F.to_date("ts"))
+    av_start = F.when(F.col("always_valid"), F.col("first_start"))
+    # Within the day, newest first: the nearest newer always-valid bar (Y) and the
+    # one after it (Z), when the day still holds them.
+    in_day = Window.partitionBy(*block).orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, -1)
+    keys = keys.withColumn("next_in_day", F.last(av_start, ignorenulls=True).over(in_day))
+    keys = keys.withColumn("yz", F.last(F.when(F.col("always_valid"), F.struct(
+        F.col("first_start").alias("y"), F.col("next_in_day").alias("z"))), ignorenulls=True).over(in_day))
+    # Per day: its first two always-valid bars (f1, f2). Then, over the days of the
+    # series newest first: the first always-valid bar after the day (after1), and the
+    # first two after it (a1, a2) from the nearest later day that has one.
+    first_two = F.array_sort(F.collect_list(F.when(F.col("always_valid"), F.struct("ts", "first_start"))))
+    days = keys.groupBy(*block).agg(first_two.alias("f")).select(
+        *block, F.try_element_at("f", F.lit(1))["first_start"].alias("f1"),
+        F.try_element_at("f", F.lit(2))["first_start"].alias("f2"))
+    later_days = Window.partitionBy(*series).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("after1", F.last("f1", ignorenulls=True).over(later_days))
+    handoff = F.last(F.when(F.col("f1").isNotNull(), F.struct(
+        F.col("f1").alias("a1"), F.coalesce(F.col("f2"), F.col("after1")).alias("a2"))),
+        ignorenulls=True).over(later_days)
+    all_days = days.withColumn("h", handoff).select(*block, F.col("h.a1").alias("a1"), F.col("h.a2").alias("a2"))
+    keys = keys.join(all_days, block, "left")
+    y = F.coalesce(F.col("yz.y"), F.col("a1"))
+    z = F.when(F.col("yz").isNotNull(), F.coalesce(F.col("yz.z"), F.col("a1"))).otherwise(F.col("a2"))
+    return keys.select("symbol", "interval", "ts", "always_valid", "first_start",
+                       F.when(y.isNotNull() & z.isNotNull(), F.greatest(y, z)).alias("cut"))
+
+
 def replay_summary(bars: DataFrame, first: dt.datetime, n_runs: int) -> DataFrame:
     """Per symbol and run index ``k``: the bars able to matter at that run, as
     ``intraday`` and ``daily`` arrays ordered by time."""

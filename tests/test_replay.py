@@ -71,3 +71,26 @@ def test_replay_equals_brute_force_with_revisions_and_gaps(spark):
         t = first + dt.timedelta(minutes=15 * k)
         got = replay.filter(F.col("run_time") == F.lit(t)).select(*COLS)
         assert _rows(got) == _rows(brute_force(bars, catalog, t)), t
+
+
+def test_newer_pair_cut_equals_next_two_always_valid_bars(spark):
+    # Made-up bar keys: three series over ten days, with days that have no or one
+    # always-valid bar, so the next two often lie days later.
+    rng = random.Random(7)
+    base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for symbol, interval in [("A", "15m"), ("A", "1d"), ("B", "15m")]:
+        for day in range(10):
+            quarters = [0] if interval == "1d" else sorted(rng.sample(range(96), rng.choice([0, 1, 2, 5])))
+            for q in quarters:
+                ts = base + dt.timedelta(days=day, minutes=15 * q)
+                start = ts + dt.timedelta(minutes=rng.randint(0, 3000))
+                rows.append((symbol, interval, ts, rng.random() < 0.6, start))
+    keys = spark.createDataFrame(rows, "symbol string, interval string, ts timestamp, always_valid boolean, "
+                                       "first_start timestamp")
+    got = {(r.symbol, r.interval, r.ts): r.cut for r in RP.newer_pair_cut(keys).collect()}
+    assert len(got) == len(rows)
+    for symbol, interval, ts, _, _ in rows:
+        newer = sorted((t, s) for sym, iv, t, av, s in rows if (sym, iv) == (symbol, interval) and t > ts and av)
+        want = max(newer[0][1], newer[1][1]) if len(newer) >= 2 else None
+        assert got[(symbol, interval, ts.replace(tzinfo=None))] == (want and want.replace(tzinfo=None)), (symbol, ts)
