@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cambista.operators import backfill as B
 from cambista.operators import rates as R
-from cambista.session import run_dir, use_utc
+from cambista.session import cut_lineage, run_dir, use_utc
 from cambista.sources.archive import write_partitioned
 from cambista.sources.tables import read_table
 
@@ -42,7 +42,9 @@ def backfill_run(spark: SparkSession, base: str, out: str | None = None) -> Data
     row count, partitioned like the archive), write the report, return the dates."""
     out = out or run_dir(spark, "backfill_run")
     requests, responses, archived = _inputs(spark, base)
-    classified = B.backfill_classify(requests, responses, archived).persist()
+    # Stored once in the shared folder: the accepted dates, the report and the
+    # returned rows all read the same classification.
+    classified = cut_lineage(B.backfill_classify(requests, responses, archived))
     written = classified.filter(F.col("status") == "written").select(
         "feed", "fecha_iso", "request_id", "requested", "tc_fix")
     write_partitioned(written, f"{out}/accepted", ["feed", "fecha_iso"])

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from cambista import schemas
 from cambista.operators import documents as D
 from cambista.operators import rates as R
-from cambista.session import run_dir, use_utc
+from cambista.session import cut_lineage, run_dir, use_utc
 from cambista.sources.archive import read_partitioned, write_partitioned
 from cambista.sources.tables import read_table
 
@@ -187,11 +187,16 @@ def accounting_publish(spark: SparkSession, base: str, out: str | None = None) -
     """Publish one accounting document per feed and date, with CSV and JSON datasets,
     the latest view, the manifest and the run status; return the documents."""
     out = out or run_dir(spark, "accounting_publish")
+    # The archive feeds the documents and the row files; the documents are stored
+    # once in the shared folder and every output reads them from there.
     archive = accounting_archive(spark, base).persist()
-    docs = D.accounting_documents(archive).persist()
-    rows = archive.select("feed", "fecha_iso", "pos", "pais", "moneda", "tc")
-    _publish_files(docs, rows, out)
-    _latest_view(rows, out)
+    try:
+        docs = cut_lineage(D.accounting_documents(archive))
+        rows = archive.select("feed", "fecha_iso", "pos", "pais", "moneda", "tc")
+        _publish_files(docs, rows, out)
+        _latest_view(rows, out)
+    finally:
+        archive.unpersist()
     D.accounting_manifest(docs).write.mode("overwrite").json(f"{out}/manifest")
     rates_run_status(spark, base).filter(F.col("feed").startswith("acct")).write.mode("overwrite").json(f"{out}/status")
     return docs
@@ -207,11 +212,14 @@ def average_publish(spark: SparkSession, base: str, out: str | None = None) -> D
     datasets, the latest view and the run status; return the documents."""
     out = out or run_dir(spark, "average_publish")
     archive = average_archive(spark, base).persist()
-    docs = D.average_documents(archive).persist()
-    rows = archive.select("feed", "fecha_iso", "pos", "fecha_publicada", "tipo", "moneda", "operacion",
-                          *schemas.AVERAGE_MEASURES)
-    _publish_files(docs, rows, out)
-    _latest_view(rows, out)
+    try:
+        docs = cut_lineage(D.average_documents(archive))
+        rows = archive.select("feed", "fecha_iso", "pos", "fecha_publicada", "tipo", "moneda", "operacion",
+                              *schemas.AVERAGE_MEASURES)
+        _publish_files(docs, rows, out)
+        _latest_view(rows, out)
+    finally:
+        archive.unpersist()
     rates_run_status(spark, base).filter(F.col("feed").startswith("avg")).write.mode("overwrite").json(f"{out}/status")
     return docs
 
