@@ -50,30 +50,30 @@ def close_clean(ticks: DataFrame) -> DataFrame:
     return tick_dedup(valid_ticks(ticks).select("symbol", "ts", "seq", "close"))
 
 
-def _bar_columns(df: DataFrame, interval: str) -> DataFrame:
-    return df.select("symbol", F.lit(interval).alias("interval"), "ts", key_seq(F.col("k")).alias("seq"),
-                     "close", F.col("n_ticks").cast(T.LongType()).alias("n_ticks"))
-
-
 def bars_resample(ticks: DataFrame) -> DataFrame:
     """Close per symbol and tumbling UTC bucket, at 15 minutes and at 1 day.
 
     ``close``/``seq`` come from the valid tick with the greatest ``(ts, seq)`` in the
     bucket; ``n_ticks`` counts distinct valid ticks. Late ticks count by trade time.
-    Daily bars are rolled up from the 15-minute bars (the day's last tick lies in
-    its last non-empty quarter hour), so the ticks are aggregated once; the two
-    outputs share that one exchange. All aggregates are hash aggregates on an
-    exact ``(ts, seq)`` key.
+    The ticks are scanned and aggregated once, to 15-minute bars; each of those is
+    then emitted for its own bucket and for its day, and one small aggregate over
+    those rows gives both outputs (the day's last tick lies in its last non-empty
+    quarter hour). Two branches over the ticks would scan and shuffle them twice.
+    All aggregates are hash aggregates on an exact ``(ts, seq)`` key.
     """
     valid = valid_ticks(ticks).select("symbol", "ts", "seq", "close")
     key = order_key(F.col("ts"), F.col("seq"))
     quarter = (valid.groupBy("symbol", F.window("ts", INTERVAL_LENGTH[INTRADAY]).start.alias("ts"))
                .agg(F.max(key).alias("k"), F.max_by("close", key).alias("close"),
                     F.count_distinct("seq").alias("n_ticks")))
-    daily = (quarter.groupBy("symbol", F.window("ts", INTERVAL_LENGTH[DAILY]).start.alias("ts"))
-             .agg(F.max("k").alias("k"), F.max_by("close", "k").alias("close"),
-                  F.sum("n_ticks").alias("n_ticks")))
-    return _bar_columns(quarter, INTRADAY).unionByName(_bar_columns(daily, DAILY))
+    day = F.window("ts", INTERVAL_LENGTH[DAILY]).start
+    buckets = F.array(F.struct(F.lit(INTRADAY).alias("interval"), F.col("ts").alias("ts")),
+                      F.struct(F.lit(DAILY).alias("interval"), day.alias("ts")))
+    both = quarter.select("symbol", "k", "close", "n_ticks", F.inline(buckets))
+    bars = (both.groupBy("symbol", "interval", "ts")
+            .agg(F.max("k").alias("k"), F.max_by("close", "k").alias("close"), F.sum("n_ticks").alias("n_ticks")))
+    return bars.select("symbol", "interval", "ts", key_seq(F.col("k")).alias("seq"), "close",
+                       F.col("n_ticks").cast(T.LongType()).alias("n_ticks"))
 
 
 def latest_bar_versions(bars: DataFrame) -> DataFrame:
