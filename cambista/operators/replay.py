@@ -52,51 +52,58 @@ def _run_index(ts: Column, first: dt.datetime, step_micros: int, ceil: bool) ->
 
 def effective_intervals(bars: DataFrame) -> DataFrame:
     """Each fetch's span of effect ``[start, end)`` within its lookback, plus the
-    cut after which two newer always-valid bars outrank it."""
-    key = Window.partitionBy("symbol", "interval", "ts")
+    cut after which two newer always-valid bars outrank it.
+
+    The fetches are clustered once on ``(symbol, interval, day)``. That one exchange
+    serves the per-bar windows (the day is a function of ``ts``), the scan within
+    each day and the day summary; only one row per series and day moves again.
+    """
+    key = Window.partitionBy("symbol", "interval", "day", "ts")
     by_fetch = key.orderBy("fetched_at", "seq")
     days = F.when(F.col("interval") == INTRADAY, F.lit(INTRADAY_DAYS)).otherwise(F.lit(DAILY_DAYS))
     lookback_end = F.to_timestamp(F.date_add(F.to_date("ts"), days))
-    fetches = (bars.withColumn("valid", is_valid_price(F.col("close")))
+    fetches = (bars.withColumn("day", F.to_date("ts")).repartition("symbol", "interval", "day")
+               .withColumn("valid", is_valid_price(F.col("close")))
                .withColumn("start", F.greatest("fetched_at", "ts"))
                .withColumn("next_fetch", F.lead("fetched_at").over(by_fetch))
                .withColumn("end", F.least(F.coalesce("next_fetch", lookback_end), lookback_end))
                .withColumn("always_valid", F.min(F.col("valid").cast(T.IntegerType())).over(key) == 1)
                .withColumn("first_start", F.min("start").over(key)))
-    keys = (fetches.groupBy("symbol", "interval", "ts")
-            .agg(F.first("always_valid").alias("always_valid"), F.first("first_start").alias("first_start")))
-    keys = newer_pair_cut(keys)
-    spans = fetches.filter("valid").join(keys.select("symbol", "interval", "ts", "cut"),
-                                         ["symbol", "interval", "ts"])
+    spans = newer_pair_cut(fetches).filter("valid")
     return spans.withColumn("end", F.least("end", F.coalesce("cut", "end")))
 
 
-def newer_pair_cut(keys: DataFrame) -> DataFrame:
-    """Add ``cut`` to one row per bar ``(symbol, interval, ts)``: with Y and Z the next
-    two always-valid bars after this one in its series, ``cut`` is the later of their
-    ``first_start``, the instant from which both outrank it; null if there are fewer.
+def newer_pair_cut(rows: DataFrame) -> DataFrame:
+    """Add ``cut`` to rows of bars ``(symbol, interval, ts)`` carrying the bar's
+    ``always_valid`` and ``first_start`` (a bar may have several rows, one per
+    fetch): with Y and Z the next two always-valid bars after the row's bar in its
+    series, ``cut`` is the later of their ``first_start``, the instant from which
+    both outrank it; null if there are fewer.
 
     A window over a whole series would hold a busy symbol's entire history in one
     task. The scan runs in two levels instead: within each UTC day of a series
-    (bars lie on their interval's grid, so a day holds at most 96), and for the
+    (bars lie on their interval's grid, so a day holds at most 96 bars), and for the
     hand-off between days over one row per series and day, which grows with the
     calendar and not with the rows.
     """
     series = ["symbol", "interval"]
     block = [*series, "day"]
-    keys = keys.withColumn("day", F.to_date("ts"))
+    if "day" not in rows.columns:
+        rows = rows.withColumn("day", F.to_date("ts"))
     av_start = F.when(F.col("always_valid"), F.col("first_start"))
-    # Within the day, newest first: the nearest newer always-valid bar (Y) and the
-    # one after it (Z), when the day still holds them.
-    in_day = Window.partitionBy(*block).orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, -1)
-    keys = keys.withColumn("next_in_day", F.last(av_start, ignorenulls=True).over(in_day))
-    keys = keys.withColumn("yz", F.last(F.when(F.col("always_valid"), F.struct(
-        F.col("first_start").alias("y"), F.col("next_in_day").alias("z"))), ignorenulls=True).over(in_day))
+    # Within the day, newest first, over strictly newer bars (a range on the bar
+    # time, so other fetches of the same bar are outside it): the nearest newer
+    # always-valid bar (Y) and the one after it (Z), when the day still holds them.
+    newer_in_day = (Window.partitionBy(*block).orderBy(F.unix_micros("ts").desc())
+                    .rangeBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("next_in_day", F.last(av_start, ignorenulls=True).over(newer_in_day))
+    rows = rows.withColumn("yz", F.last(F.when(F.col("always_valid"), F.struct(
+        F.col("first_start").alias("y"), F.col("next_in_day").alias("z"))), ignorenulls=True).over(newer_in_day))
     # Per day: its first two always-valid bars (f1, f2). Then, over the days of the
     # series newest first: the first always-valid bar after the day (after1), and the
     # first two after it (a1, a2) from the nearest later day that has one.
-    first_two = F.array_sort(F.collect_list(F.when(F.col("always_valid"), F.struct("ts", "first_start"))))
-    days = keys.groupBy(*block).agg(first_two.alias("f")).select(
+    bars_of_day = F.array_distinct(F.collect_list(F.when(F.col("always_valid"), F.struct("ts", "first_start"))))
+    days = rows.groupBy(*block).agg(F.array_sort(bars_of_day).alias("f")).select(
         *block, F.try_element_at("f", F.lit(1))["first_start"].alias("f1"),
         F.try_element_at("f", F.lit(2))["first_start"].alias("f2"))
     later_days = Window.partitionBy(*series).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
@@ -104,12 +111,12 @@ def newer_pair_cut(keys: DataFrame) -> DataFrame:
     handoff = F.last(F.when(F.col("f1").isNotNull(), F.struct(
         F.col("f1").alias("a1"), F.coalesce(F.col("f2"), F.col("after1")).alias("a2"))),
         ignorenulls=True).over(later_days)
-    all_days = days.withColumn("h", handoff).select(*block, F.col("h.a1").alias("a1"), F.col("h.a2").alias("a2"))
-    keys = keys.join(all_days, block, "left")
+    days = days.withColumn("h", handoff).select(*block, F.col("h.a1").alias("a1"), F.col("h.a2").alias("a2"))
+    rows = rows.join(days, block, "left")
     y = F.coalesce(F.col("yz.y"), F.col("a1"))
     z = F.when(F.col("yz").isNotNull(), F.coalesce(F.col("yz.z"), F.col("a1"))).otherwise(F.col("a2"))
-    return keys.select("symbol", "interval", "ts", "always_valid", "first_start",
-                       F.when(y.isNotNull() & z.isNotNull(), F.greatest(y, z)).alias("cut"))
+    cut = F.when(y.isNotNull() & z.isNotNull(), F.greatest(y, z))
+    return rows.withColumn("cut", cut).drop("next_in_day", "yz", "a1", "a2")
 
 
 def replay_summary(bars: DataFrame, first: dt.datetime, n_runs: int) -> DataFrame:

@@ -74,7 +74,7 @@ def test_replay_equals_brute_force_with_revisions_and_gaps(spark):
 
 
 def test_newer_pair_cut_equals_next_two_always_valid_bars(spark):
-    # Made-up bar keys: three series over ten days, with days that have no or one
+    # Made-up bars: three series over ten days, with days that have no or one
     # always-valid bar, so the next two often lie days later.
     rng = random.Random(7)
     base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -86,9 +86,15 @@ def test_newer_pair_cut_equals_next_two_always_valid_bars(spark):
                 ts = base + dt.timedelta(days=day, minutes=15 * q)
                 start = ts + dt.timedelta(minutes=rng.randint(0, 3000))
                 rows.append((symbol, interval, ts, rng.random() < 0.6, start))
-    keys = spark.createDataFrame(rows, "symbol string, interval string, ts timestamp, always_valid boolean, "
-                                       "first_start timestamp")
-    got = {(r.symbol, r.interval, r.ts): r.cut for r in RP.newer_pair_cut(keys).collect()}
+    # Every third bar comes as two rows, as a bar fetched twice does.
+    fetched = rows + rows[::3]
+    keys = spark.createDataFrame(fetched, "symbol string, interval string, ts timestamp, always_valid boolean, "
+                                          "first_start timestamp")
+    out = RP.newer_pair_cut(keys).collect()
+    assert len(out) == len(fetched)
+    got = {}
+    for r in out:
+        assert got.setdefault((r.symbol, r.interval, r.ts), r.cut) == r.cut
     assert len(got) == len(rows)
     for symbol, interval, ts, _, _ in rows:
         newer = sorted((t, s) for sym, iv, t, av, s in rows if (sym, iv) == (symbol, interval) and t > ts and av)
