@@ -87,7 +87,8 @@ def rates_quarantine(spark: SparkSession, base: str, out: str | None = None) ->
 def _ingest(spark: SparkSession, archive: DataFrame, quarantined: DataFrame, schema: T.StructType,
             columns: list[str], out: str) -> DataFrame:
     # The archive replaces only the dates it holds; quarantined rows go to their own table.
-    write_partitioned(archive, f"{out}/archive", DATE_PARTITIONS)
+    # A fresh folder: an empty archive replaces nothing, so skip the emptiness pass.
+    write_partitioned(archive, f"{out}/archive", DATE_PARTITIONS, skip_empty=False)
     quarantined.write.mode("append").parquet(f"{out}/quarantine")
     return read_partitioned(spark, f"{out}/archive", schema).select(*columns)
 
@@ -235,9 +236,12 @@ def rates_publish(spark: SparkSession, base: str, out: str | None = None) -> Dat
     """Write the accounting archive as CSV and JSON datasets per feed and date and
     return the rows read back from the CSV datasets."""
     out = out or run_dir(spark, "rates_publish")
-    rows = accounting_archive(spark, base).select("feed", "fecha_iso", "pos", "pais", "moneda", "tc")
-    write_partitioned(rows, f"{out}/csv", DATE_PARTITIONS, fmt="csv")
-    write_partitioned(rows, f"{out}/json", DATE_PARTITIONS, fmt="json")
+    rows = accounting_archive(spark, base).select("feed", "fecha_iso", "pos", "pais", "moneda", "tc").persist()
+    try:
+        write_partitioned(rows, f"{out}/csv", DATE_PARTITIONS, fmt="csv", skip_empty=False)
+        write_partitioned(rows, f"{out}/json", DATE_PARTITIONS, fmt="json", skip_empty=False)
+    finally:
+        rows.unpersist()
     back = read_partitioned(spark, f"{out}/csv", PUBLISHED_ACCOUNTING, fmt="csv")
     return back.select("feed", "fecha_iso", "pais", "moneda", "tc", "pos")
 

@@ -18,10 +18,16 @@ CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "nullValue": "",
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
-                      options: dict | None = None) -> None:
+                      options: dict | None = None, skip_empty: bool = True) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only the
-    partitions present in ``df``. An empty ``df`` writes nothing."""
-    if df.isEmpty():
+    partitions present in ``df``.
+
+    With ``skip_empty`` an empty ``df`` writes nothing at all. That check runs
+    ``df``'s plan once more, so it suits materialized input; callers that know the
+    answer from a cheaper source, or write into a fresh folder, turn it off (an
+    empty ``df`` then replaces no partition and leaves an empty dataset).
+    """
+    if skip_empty and df.isEmpty():
         return
     writer = (df.repartition(*partition_by).sortWithinPartitions(*partition_by).write
               .mode("overwrite").option("partitionOverwriteMode", "dynamic")

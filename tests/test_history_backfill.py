@@ -87,3 +87,13 @@ def test_backfill_outcomes_with_and_without_overwrite(spark):
             requests, responses, archived)).collect()}
         assert sum(report[1][s] for s in B.STATUSES) == 5
         assert [report[2][s] for s in B.STATUSES] == [0, 0, 0, 0, 0]
+
+
+def test_history_sink_writes_nothing_without_landed_history(spark):
+    # A base folder with no landed history: the sink must not create its store.
+    base = tempfile.mkdtemp(prefix="no-history-")
+    out = os.path.join(tempfile.mkdtemp(prefix="sink-"), "run")
+    back = PH.history_sink(spark, base, out=out)
+    assert back.count() == 0
+    assert "snapshot_date" in back.columns
+    assert not os.path.exists(os.path.join(out, "history"))
