@@ -97,13 +97,11 @@ def embedding_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     rows = staged(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.monotonically_increasing_id().alias("row")), "vectors")
     top = F.array_max(F.transform("embedding", F.abs))
     whole = rows.where(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (top > 0))
-    scaled = F.transform("embedding", lambda x: x / top)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    units = whole.select("row", F.size("embedding").alias("size"), F.transform(scaled, lambda x: x / norm).alias("unit"))
+    units = whole.select("row", F.size("embedding").alias("size"), "embedding")
     sizes = units.groupBy("size").count().collect()
     found = None
     for size, count in sizes:
-        part = _linked(units.where(F.col("size") == size).select("row", "unit"), size, count, threshold)
+        part = _linked(units.where(F.col("size") == size).select("row", "embedding"), size, count, threshold)
         found = part if found is None else found.union(part)
     if found is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
@@ -118,7 +116,7 @@ def embedding_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
                                                    F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)).alias("kept"))
 
 
-def _linked(units: DataFrame, size: int, count: int, threshold: float) -> DataFrame:
+def _linked(vectors: DataFrame, size: int, count: int, threshold: float) -> DataFrame:
     """``(row, links, root)``: links counted in one pair of blocks, and a linked row that joins the component."""
     bits, bands = bands_for(count, threshold)
     bits = min(bits, size)
@@ -126,11 +124,15 @@ def _linked(units: DataFrame, size: int, count: int, threshold: float) -> DataFr
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = bands_of(batch.column(1).flatten().to_numpy().reshape(-1, size), turns, bits, bands)
+            units = batch.column(1).flatten().to_numpy().reshape(-1, size)
+            units = units / np.abs(units).max(1, keepdims=True)  # squares of very large or small numbers stay finite
+            units /= np.linalg.norm(units, axis=1, keepdims=True)
+            found = bands_of(units, turns, bits, bands)
             cells = pa.ListArray.from_arrays(np.arange(0, found.size + 1, max(1, bands), dtype=np.int32), pa.array((found + (np.arange(bands) << bits)).ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), cells], ["row", "unit", "cells"])
+            spelled = pa.ListArray.from_arrays(np.arange(0, units.size + 1, size, dtype=np.int32), pa.array(units.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), spelled, cells], ["row", "unit", "cells"])
 
-    placed = staged(units.mapInArrow(place, "row long, unit array<double>, cells array<long>"), "cells")
+    placed = staged(vectors.mapInArrow(place, "row long, unit array<double>, cells array<long>"), "cells")
     spread = placed.select("row", "unit", "cells", F.explode("cells").alias("cell"))
     blocks = (spread.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell", F.ceil(F.col("n") / BLOCK).alias("blocks")))
     spread = spread.join(blocks, "cell").withColumn("own", F.pmod(F.xxhash64("row"), F.col("blocks")))
