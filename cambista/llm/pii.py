@@ -102,7 +102,7 @@ def _added(found: DataFrame, precision: float) -> DataFrame:
     counts = [F.count_if(known & fold).alias(name) for name, known, fold in (
         ("yes", F.col("known"), ~kept), ("no", ~F.col("known"), ~kept), ("held_yes", F.col("known"), kept), ("held_no", ~F.col("known"), kept))]
     rows = wide.groupBy(*FEATURES).agg(*counts).collect()
-    table = np.array([[r[c] for c in (*FEATURES, "yes", "no", "held_yes", "held_no")] for r in rows], float).reshape(len(rows), -1)
+    table = np.array([[r[c] for c in (*FEATURES, "yes", "no", "held_yes", "held_no")] for r in rows], float).reshape(-1, len(FEATURES) + 4)
     if not len(table):
         return wide.drop("known")
     cells, (yes, no, held_yes, held_no) = table[:, :len(FEATURES)], table[:, len(FEATURES):].T
