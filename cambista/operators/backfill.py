@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambista.functions import day_first
+from cambista.operators.documents import DESK_CURRENCY
+from cambista.schemas import AVERAGE_MEASURES, RATE
 
 STATUSES = ["written", "exists", "no_data", "mismatch", "error"]
 
@@ -60,3 +62,16 @@ def backfill_report(requests: DataFrame, classified: DataFrame) -> DataFrame:
     report = requests.join(counts, "request_id", "left").fillna(0, STATUSES)
     return report.select("request_id", "feed", "start_date", "end_date", "overwrite",
                          F.lit(True).alias("ok"), *[F.col(s).cast("long").alias(s) for s in STATUSES])
+
+
+def accepted_rows(classified: DataFrame) -> DataFrame:
+    """The written dates as rows of the average-rate archive: one professional-market row
+    per feed and date with the fixing as its weighted average. If several requests wrote
+    a date, the last one stands."""
+    last = (classified.where("status = 'written'").groupBy("feed", "fecha_iso")
+            .agg(F.max(F.struct("request_id", "requested", "tc_fix")).alias("r")))
+    none = {m: F.lit(None).cast(RATE).alias(m) for m in AVERAGE_MEASURES}
+    return last.select(F.lit(1).alias("pos"), F.col("r.requested").alias("fecha_publicada"), F.lit("mercado_profesional").alias("tipo"),
+                       F.lit(DESK_CURRENCY).alias("moneda"), F.lit(None).cast("string").alias("operacion"),
+                       *(none | {"promedio_ponderado": F.col("r.tc_fix").alias("promedio_ponderado")}).values(),
+                       F.lit(None).cast("long").alias("load_id"), F.lit(None).cast("timestamp").alias("generated_utc"), "feed", "fecha_iso")

@@ -27,7 +27,7 @@ DAILY_DAYS = 10
 
 def tick_dedup(ticks: DataFrame) -> DataFrame:
     """One row per arrival number ``seq``: replays are identical copies, so any copy stands."""
-    return ticks.dropDuplicates(["seq"])
+    return ticks.distinct()
 
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:

@@ -38,15 +38,13 @@ def backfill_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def backfill_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Classify every requested date, store the accepted dates (feed, date, fixing and
-    row count, partitioned like the archive), write the report, return the dates."""
+    """Classify every requested date, store the accepted dates in the schema of the
+    average-rate archive, write the report, return the dates."""
     out = out or run_dir(spark, "backfill_run")
     requests, responses, archived = _inputs(spark, base)
     # Stored once in the shared folder: the accepted dates, the report and the
     # returned rows all read the same classification.
     classified = cut_lineage(B.backfill_classify(requests, responses, archived))
-    written = classified.filter(F.col("status") == "written").select(
-        "feed", "fecha_iso", "request_id", "requested", "tc_fix")
-    write_partitioned(written, f"{out}/accepted", ["feed", "fecha_iso"])
+    write_partitioned(B.accepted_rows(classified), f"{out}/accepted", ["feed", "fecha_iso"])
     B.backfill_report(requests, classified).write.mode("overwrite").json(f"{out}/report")
     return classified

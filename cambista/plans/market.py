@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cambista.operators import bars as B
 from cambista.operators import replay as RP
 from cambista.operators import snapshot as S
-from cambista.session import use_utc
+from cambista.session import cut_lineage, run_dir, use_utc
 from cambista.sources.tables import instrument_catalog as read_catalog
 from cambista.sources.tables import read_table
 
@@ -158,11 +158,14 @@ def snapshot_counts(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return S.snapshot_counts(market_snapshot(spark, base, as_of))
 
 
-def snapshot_document(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    """The run envelope of the snapshot run."""
+def snapshot_document(spark: SparkSession, base: str, as_of=None, out: str | None = None) -> DataFrame:
+    """The run envelope of the snapshot run. The whole document replaces the JSON text under ``out/latest``."""
     use_utc(spark)
     run = _run_time(spark, base, as_of)
-    return S.snapshot_document(market_snapshot(spark, base, run), run)
+    out = out or run_dir(spark, "snapshot_document")
+    quotes = cut_lineage(market_snapshot(spark, base, run))
+    S.snapshot_json(quotes, run).write.mode("overwrite").text(f"{out}/latest")
+    return S.snapshot_document(quotes, run)
 
 
 def snapshot_replay(spark: SparkSession, base: str) -> DataFrame:

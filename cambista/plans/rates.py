@@ -15,7 +15,7 @@ from cambista import schemas
 from cambista.operators import documents as D
 from cambista.operators import rates as R
 from cambista.session import cut_lineage, run_dir, use_utc
-from cambista.sources.archive import read_partitioned, write_partitioned
+from cambista.sources.archive import CSV_OPTIONS, read_partitioned, write_partitioned
 from cambista.sources.tables import read_table
 
 ACCOUNTING_ARCHIVE = T.StructType([
@@ -89,7 +89,9 @@ def _ingest(spark: SparkSession, archive: DataFrame, quarantined: DataFrame, sch
     # The archive replaces only the dates it holds; quarantined rows go to their own table.
     # A fresh folder: an empty archive replaces nothing, so skip the emptiness pass.
     write_partitioned(archive, f"{out}/archive", DATE_PARTITIONS, skip_empty=False)
-    quarantined.write.mode("append").parquet(f"{out}/quarantine")
+    # A repeated run replaces the quarantined rows of the feeds it read.
+    (quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed")
+     .parquet(f"{out}/quarantine"))
     return read_partitioned(spark, f"{out}/archive", schema).select(*columns)
 
 
@@ -154,6 +156,14 @@ def rates_fixing_series(spark: SparkSession, base: str) -> DataFrame:
     return R.rates_fixing_series(average_archive(spark, base))
 
 
+def _run_status(spark: SparkSession, base: str, kind: str, archive: DataFrame) -> DataFrame:
+    """Outcome of the last load of each feed of one kind, from the archive that is being published."""
+    loads = _raw(spark, base, "rate_loads").where(F.col("kind") == kind)
+    none = archive.select("feed", "fecha_iso", F.lit(None).cast("string").alias("tipo")).where(F.lit(False))
+    outcomes = R.load_outcomes(_raw(spark, base, "accounting_raw"), _raw(spark, base, "average_raw"))
+    return R.rates_run_status(loads, outcomes, *((archive, none) if kind == R.ACCOUNTING else (none, archive)))
+
+
 def rates_run_status(spark: SparkSession, base: str) -> DataFrame:
     """Outcome of each feed's last load."""
     acc_raw, avg_raw = _raw(spark, base, "accounting_raw"), _raw(spark, base, "average_raw")
@@ -181,7 +191,7 @@ def _latest_view(rows: DataFrame, out: str) -> None:
     # The latest view is a copy of each feed's newest date; it only ever moves forward
     # because it is recomputed from the whole archive.
     newest = R.rates_latest(rows, rows.columns)
-    newest.write.mode("overwrite").partitionBy("feed").option("header", "true").csv(f"{out}/latest")
+    newest.write.mode("overwrite").partitionBy("feed").options(**CSV_OPTIONS).csv(f"{out}/latest")
 
 
 def accounting_publish(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -196,10 +206,10 @@ def accounting_publish(spark: SparkSession, base: str, out: str | None = None) -
         rows = archive.select("feed", "fecha_iso", "pos", "pais", "moneda", "tc")
         _publish_files(docs, rows, out)
         _latest_view(rows, out)
+        _run_status(spark, base, R.ACCOUNTING, archive).write.mode("overwrite").json(f"{out}/status")
     finally:
         archive.unpersist()
     D.accounting_manifest(docs).write.mode("overwrite").json(f"{out}/manifest")
-    rates_run_status(spark, base).filter(F.col("feed").startswith("acct")).write.mode("overwrite").json(f"{out}/status")
     return docs
 
 
@@ -219,9 +229,9 @@ def average_publish(spark: SparkSession, base: str, out: str | None = None) -> D
                               *schemas.AVERAGE_MEASURES)
         _publish_files(docs, rows, out)
         _latest_view(rows, out)
+        _run_status(spark, base, R.AVERAGE, archive).write.mode("overwrite").json(f"{out}/status")
     finally:
         archive.unpersist()
-    rates_run_status(spark, base).filter(F.col("feed").startswith("avg")).write.mode("overwrite").json(f"{out}/status")
     return docs
 
 

@@ -4,12 +4,14 @@ Archives are written partitioned by their date columns with dynamic partition
 overwrite: a write replaces exactly the partitions present in its input and leaves
 every other date untouched, so republishing a date rewrites only that date, and
 writing the same rows again changes nothing. Rows are clustered by the partition
-columns first, so each date lands in one file instead of one per task.
+columns first, so a small date lands in one file instead of one per task, and adaptive
+execution splits a large date over several tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text is carried byte for byte: Spark's CSV writer trims blanks unless told not to.
@@ -29,7 +31,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: st
     """
     if skip_empty and df.isEmpty():
         return
-    writer = (df.repartition(*partition_by).sortWithinPartitions(*partition_by).write
+    writer = (df.hint("rebalance", *map(F.col, partition_by)).sortWithinPartitions(*partition_by).write
               .mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_by).format(fmt))
     opts = dict(CSV_OPTIONS) if fmt == "csv" else {}
