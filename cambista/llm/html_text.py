@@ -217,8 +217,10 @@ def extract_text(pages: DataFrame, labelled: DataFrame | None = None, training_p
     stay repeated. Without a page to learn from, every sign is worth nothing and texts
     are empty.
     """
-    sample = ((labelled if labelled is not None else pages).select("html").where("html rlike '(?i)<(article|main)[ >]'")
-              .orderBy(F.xxhash64("html"), "html").limit(training_pages).collect())
+    marked_up = (labelled if labelled is not None else pages).where("html rlike '(?i)<(article|main)[ >]'").select("html", F.xxhash64("html").alias("hash"))
+    # Hashes are chosen first, so that no task sends more than the chosen pages to the driver.
+    chosen = [r["hash"] for r in marked_up.select("hash").distinct().orderBy("hash").limit(training_pages).collect()]
+    sample = marked_up.where(F.col("hash") <= chosen[-1]).groupBy("hash").agg(F.min("html").alias("html")).collect() if chosen else []
     trees = (Tree(row["html"]) for row in sample)
     potentials = Potentials((tree, labels) for tree in trees if (labels := marked(tree)))
 
