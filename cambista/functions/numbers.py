@@ -59,8 +59,8 @@ def shortest_number_text(value: Column, scale: int = 6) -> Column:
 
     No trailing zeros, at least one digit after the point (``1.0``), and exponent
     form below 0.0001 (``8e-05``, ``9.9e-05``). Null stays null (callers write
-    ``null``). Exact for values up to 15 significant digits, which covers every
-    decimal(18,6) rate below one billion.
+    ``null``). Up to 15 significant digits the decimal's own digits are that form;
+    with more, the fewest decimals that read back as the same double are taken.
     """
     unscaled = (value * F.lit(10 ** scale)).cast(T.LongType())
     magnitude = F.abs(unscaled)
@@ -78,5 +78,9 @@ def shortest_number_text(value: Column, scale: int = 6) -> Column:
                         .otherwise(F.lit("")))
     exponent = F.concat(F.lit("e-"), F.lpad((lead + F.lit(1)).cast(T.StringType()), 2, "0"))
     small = (magnitude > 0) & (magnitude < F.lit(10 ** (scale - 4)))
-    return F.when(value.isNull(), F.lit(None).cast(T.StringType())).when(
-        small, F.concat(sign, mantissa, exponent)).otherwise(plain)
+    double = value.cast(T.DoubleType())
+    rounded = [F.call_function("format_number", double, F.lit("0." + "0" * digits)) for digits in range(1, scale + 1)]
+    shortest = F.coalesce(*[F.when(text.cast(T.DoubleType()) == double, text) for text in rounded])
+    return (F.when(value.isNull(), F.lit(None).cast(T.StringType()))
+            .when(small, F.concat(sign, mantissa, exponent))
+            .when(magnitude >= F.lit(10 ** 15), shortest).otherwise(plain))

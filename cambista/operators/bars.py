@@ -146,11 +146,12 @@ def bar_revisions(bars: DataFrame) -> DataFrame:
     key = order_key(F.col("fetched_at"), F.col("seq"))
     agg = (bars.groupBy("symbol", "interval", "ts")
            .agg(F.count_distinct("seq").alias("n_fetches"),
-                (F.count_distinct(close) + F.max(F.when(close.isNull(), 1).otherwise(0)))
-                .alias("n_closes"),
+                # Least and greatest close tell whether they differ, without a second distinct count.
+                (~F.min(close).eqNullSafe(F.max(close)) | (F.bool_or(close.isNull()) & F.bool_or(close.isNotNull())))
+                .alias("revised"),
                 F.min_by(close, key).alias("first_close"),
                 F.max_by(close, key).alias("last_close")))
-    return (agg.filter(F.col("n_closes") >= 2)
+    return (agg.filter("revised")
             .select("symbol", "interval", "ts", "n_fetches", "first_close", "last_close"))
 
 
@@ -179,36 +180,44 @@ def late_tick_bars(ticks: DataFrame, late_after: str = "1 hour") -> DataFrame:
             .select("symbol", "ts", "on_time_close", "full_close"))
 
 
-def bars_unpivot(wide: DataFrame, field: str = "Close", symbol: str | None = None) -> DataFrame:
-    """Long close series ``symbol, ts, close`` from a wide provider frame.
+def bars_unpivot(wide: DataFrame, field: str = "Close", symbol: str | None = None,
+                 keys: tuple[str, ...] = ("ts",)) -> DataFrame:
+    """Long close series ``symbol, *keys, close`` from a wide provider frame.
 
-    Three layouts are read from the schema: ticker-first (one struct column per
-    symbol holding the fields), field-first (one struct column per field holding
-    the symbols) and flat (plain field columns for one ``symbol``, which must then
-    be named). A missing field gives no rows. Rows whose close is not a valid
-    price are dropped.
+    Three layouts are read from the schema: ticker-first (symbols hold the fields),
+    field-first (each field holds the symbols) and flat (plain field columns, with the
+    symbol in a column ``symbol`` or given by name). Symbols are the keys of a map
+    column, or a struct column each where a frame names them in its schema; maps keep
+    the schema the same however many symbols there are. A missing field gives no rows.
+    Rows whose close is not a valid price are dropped.
     """
-    def column(name: str):
+    def column(name: str) -> Column:
         # Ticker names hold dots and other marks: quote them as identifiers.
         return F.col("`" + name.replace("`", "``") + "`")
 
-    fields = {f.name: f.dataType for f in wide.schema.fields if f.name != "ts"}
-    if field in fields and isinstance(fields[field], T.StructType):
-        symbols = [f.name for f in fields[field].fields]
-        pairs = [F.struct(F.lit(s).alias("symbol"), column(field)[s].cast(T.DoubleType()).alias("close"))
-                 for s in symbols]
-    elif any(isinstance(t, T.StructType) for t in fields.values()):
-        pairs = [F.struct(F.lit(name).alias("symbol"), column(name)[field].cast(T.DoubleType()).alias("close"))
-                 for name, t in fields.items()
-                 if isinstance(t, T.StructType) and field in t.fieldNames()]
-    elif field in fields:
-        if symbol is None:
-            raise ValueError("a flat frame holds one symbol; name it")
-        pairs = [F.struct(F.lit(symbol).alias("symbol"), column(field).cast(T.DoubleType()).alias("close"))]
+    def pair(name: Column, close: Column) -> Column:
+        return F.struct(name.alias("symbol"), close.cast(T.DoubleType()).alias("close"))
+
+    def has_field(kind: T.DataType) -> bool:
+        return isinstance(kind, T.StructType) and field in kind.fieldNames()
+
+    fields = {f.name: f.dataType for f in wide.schema.fields if f.name not in keys}
+    found = fields.get(field)
+    nested = [n for n, t in fields.items() if has_field(t)]
+    maps = [n for n, t in fields.items() if isinstance(t, T.MapType) and has_field(t.valueType)]
+    if isinstance(found, T.MapType):
+        pairs = F.transform(F.map_entries(column(field)), lambda e: pair(e["key"], e["value"]))
+    elif isinstance(found, T.StructType):
+        pairs = F.array(*[pair(F.lit(s), column(field)[s]) for s in found.fieldNames()])
+    elif maps:
+        pairs = F.transform(F.map_entries(column(maps[0])), lambda e: pair(e["key"], e["value"][field]))
+    elif nested:
+        pairs = F.array(*[pair(F.lit(n), column(n)[field]) for n in nested])
+    elif found is not None:
+        if symbol is None and "symbol" not in fields:
+            raise ValueError("a flat frame without a symbol column holds one symbol; name it")
+        pairs = F.array(pair(F.lit(symbol) if symbol is not None else F.col("symbol"), column(field)))
     else:
-        pairs = []
-    if not pairs:
-        return wide.sparkSession.createDataFrame([], "symbol string, ts timestamp, close double")
-    long = wide.select("ts", F.explode(F.array(*pairs)).alias("p"))
-    return (long.select(F.col("p.symbol").alias("symbol"), "ts", F.col("p.close").alias("close"))
-            .filter(is_valid_price(F.col("close"))))
+        pairs = F.array().cast("array<struct<symbol:string,close:double>>")
+    long = wide.select(*keys, F.explode(pairs).alias("p"))
+    return long.select("p.symbol", *keys, "p.close").filter(is_valid_price(F.col("close")))

@@ -166,21 +166,22 @@ def rates_latest(archive: DataFrame, columns: list[str]) -> DataFrame:
 def rates_day_change(archive: DataFrame) -> DataFrame:
     """Change of each accounting rate from the feed's previous archived date.
 
-    The previous date is found on the small table of archived dates per feed; the
-    rows then meet their previous-date twins in one equi-join on the full key.
+    The archived dates of a feed are numbered; a rate has a change where the same
+    currency's row before it carries the number before. One shuffle per currency,
+    and a join with the small table of dates.
     """
-    dates = archive.select("feed", "fecha_iso").distinct()
-    prev = dates.withColumn("prev_date", F.lag("fecha_iso").over(
-        Window.partitionBy("feed").orderBy("fecha_iso")))
-    cur = archive.select("feed", "fecha_iso", "pais", "moneda", "tc").join(prev, ["feed", "fecha_iso"])
-    before = archive.select("feed", F.col("fecha_iso").alias("prev_date"), "pais", "moneda",
-                            F.col("tc").alias("prev_tc"))
-    joined = cur.join(before, ["feed", "prev_date", "pais", "moneda"])
+    dates = archive.select("feed", "fecha_iso").distinct().withColumn(
+        "n", F.row_number().over(Window.partitionBy("feed").orderBy("fecha_iso")))
+    series = Window.partitionBy("feed", "pais", "moneda").orderBy("fecha_iso")
+    rows = (archive.select("feed", "fecha_iso", "pais", "moneda", "tc").join(dates, ["feed", "fecha_iso"])
+            .withColumns({"prev_n": F.lag("n").over(series), "prev_date": F.lag("fecha_iso").over(series),
+                          "prev_tc": F.lag("tc").over(series)})
+            .filter(F.col("prev_n") == F.col("n") - 1))
     change = (F.col("tc") - F.col("prev_tc")).cast(T.DecimalType(18, 6))
     pct = F.when(F.col("prev_tc") != 0,
                  change.cast(T.DoubleType()) / F.col("prev_tc").cast(T.DoubleType()) * F.lit(100.0))
-    return joined.select("feed", "fecha_iso", "pais", "moneda", "prev_date", "prev_tc",
-                         change.alias("change"), pct.alias("change_pct"))
+    return rows.select("feed", "fecha_iso", "pais", "moneda", "prev_date", "prev_tc",
+                       change.alias("change"), pct.alias("change_pct"))
 
 
 def rates_missing_dates(archived_dates: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -65,6 +66,15 @@ def test_shortest_number_text(spark):
     assert got == [repr(float(v)) for v in values]
 
 
+def test_number_text_of_many_digits(spark):
+    draw = random.Random(5)
+    values = ["999999999999.999999", "123456789012.345678", "-100000000000.000001", "1000000000.1", "200000000000"]
+    values += [f"{draw.randrange(10 ** 8, 10 ** draw.randrange(9, 13))}.{draw.randrange(10 ** 6):06d}" for _ in range(2000)]
+    df = spark.createDataFrame([(v, Decimal(v)) for v in values], "v string, x decimal(18,6)")
+    got = {r.v: r.t for r in df.select("v", shortest_number_text(F.col("x")).alias("t")).collect()}
+    assert got == {v: repr(float(v)) for v in values}
+
+
 def test_accounting_typing_and_reasons(spark):
     t = dt.datetime(2024, 1, 5, 22)
     raw = _acc(spark, [
