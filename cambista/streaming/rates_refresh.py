@@ -88,14 +88,24 @@ class RatesRefresh:
         if loads.isEmpty():
             loads.unpersist()
             return
-        ids = loads.select("load_id")
-        acc = self.accounting_raw.join(ids, "load_id", "left_semi")
-        avg = self.average_raw.join(ids, "load_id", "left_semi")
+        acc, avg = self._rows_of(loads, self.accounting_raw), self._rows_of(loads, self.average_raw)
         fold_archive(spark, self.path("accounting_archive"), acc, R.ACCOUNTING)
         fold_archive(spark, self.path("average_archive"), avg, R.AVERAGE)
         self._fold_loads(spark, loads, acc, avg)
         self._publish_views(spark)
-        loads.unpersist()
+        for kept in (acc, avg, loads):
+            kept.unpersist()
+
+    @staticmethod
+    def _rows_of(loads: DataFrame, raw: DataFrame) -> DataFrame:
+        """The raw rows of a batch's loads, kept for its steps.
+
+        The range of load numbers is known by now and goes to the scan as a filter, which
+        skips most of a table that is stored by load.
+        """
+        ends = loads.agg(F.min("load_id").alias("lo"), F.max("load_id").alias("hi")).first()
+        near = raw.filter(F.col("load_id").between(F.lit(ends.lo), F.lit(ends.hi)))
+        return near.join(loads.select("load_id"), "load_id", "left_semi").persist()
 
     def _fold_loads(self, spark: SparkSession, loads: DataFrame, acc: DataFrame, avg: DataFrame) -> None:
         # Last load per feed by (started_utc, load_id), over the stored winner and this batch.

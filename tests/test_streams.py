@@ -78,3 +78,20 @@ def test_resample_stream_drops_ticks_behind_the_watermark(spark):
     _run(spark, start, landing)
     bars = {r.ts.replace(tzinfo=dt.timezone.utc): r.close for r in spark.read.parquet(os.path.join(root, "bars")).collect()}
     assert bars[T0] == 10.0
+
+
+def test_closing_tick_releases_the_last_bars(spark):
+    root = tempfile.mkdtemp(prefix="resample-")
+    landing = os.path.join(root, "landing")
+    ticks = _ticks(spark, [("A", 0, 1, "10.0", 0), ("A", 16, 2, "11.0", 0), ("A", 17, 3, "12.0", 0)])
+
+    def start(stream):
+        return RS.start_bars_resample(stream, os.path.join(root, "bars"), os.path.join(root, "cp"))
+
+    _land(ticks, landing)
+    _run(spark, start, landing)
+    assert spark.read.parquet(os.path.join(root, "bars")).count() == 0
+    _land(RS.closing_tick(ticks), landing)
+    _run(spark, start, landing)
+    bars = spark.read.parquet(os.path.join(root, "bars")).orderBy("ts").collect()
+    assert [(b.symbol, b.close, b.n_ticks) for b in bars] == [("A", 10.0, 1), ("A", 12.0, 2)]
