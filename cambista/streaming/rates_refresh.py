@@ -63,7 +63,9 @@ def fold_archive(spark: SparkSession, path: str, batch_raw: DataFrame, kind: str
     touched = fresh.select("feed", "fecha_iso").distinct()
     stored = _stored(spark, path, schema)
     if stored is not None:
-        competing = as_raw(stored.join(touched, DATE_PARTITIONS, "left_semi"))
+        # A repeated batch brings its loads again, whole: their stored rows give way.
+        competing = as_raw(stored.join(touched, DATE_PARTITIONS, "left_semi")
+                           .join(batch_raw.select("load_id").distinct(), "load_id", "left_anti"))
         # The result replaces files it was read from: cut the lineage before writing.
         fresh = cut_lineage(build(batch_raw.unionByName(competing)).join(touched, DATE_PARTITIONS, "left_semi"))
     write_partitioned(fresh.select(*schema.fieldNames()), path, DATE_PARTITIONS)
@@ -85,14 +87,11 @@ class RatesRefresh:
         shared_dir(spark)
         # The batch is a replayable slice of input files; keep it for the steps below.
         loads = loads.persist()
-        if loads.isEmpty():
-            loads.unpersist()
-            return
         acc, avg = self._rows_of(loads, self.accounting_raw), self._rows_of(loads, self.average_raw)
         fold_archive(spark, self.path("accounting_archive"), acc, R.ACCOUNTING)
         fold_archive(spark, self.path("average_archive"), avg, R.AVERAGE)
-        self._fold_loads(spark, loads, acc, avg)
-        self._publish_views(spark)
+        last = self._fold_loads(spark, batch_id, loads, acc, avg)
+        self._publish_views(spark, last)
         for kept in (acc, avg, loads):
             kept.unpersist()
 
@@ -107,21 +106,23 @@ class RatesRefresh:
         near = raw.filter(F.col("load_id").between(F.lit(ends.lo), F.lit(ends.hi)))
         return near.join(loads.select("load_id"), "load_id", "left_semi").persist()
 
-    def _fold_loads(self, spark: SparkSession, loads: DataFrame, acc: DataFrame, avg: DataFrame) -> None:
-        # Last load per feed by (started_utc, load_id), over the stored winner and this batch.
-        state_path = self.path("last_load")
-        batch_state = loads.select(*LOAD_STATE.fieldNames())
+    def _fold_loads(self, spark: SparkSession, batch_id: int, loads: DataFrame, acc: DataFrame, avg: DataFrame) -> DataFrame:
+        """Last load per feed by (started_utc, load_id), over the batch before and this one.
+
+        Each batch writes its own folder and reads the one before, so a crash in mid-write
+        loses nothing and a repeated batch starts from the same rows.
+        """
         outcomes = R.load_outcomes(acc, avg).select("load_id", "fecha_iso")
-        batch_state = batch_state.join(outcomes, "load_id", "left")
-        if path_exists(spark, state_path):
-            batch_state = batch_state.unionByName(spark.read.parquet(state_path))
-        last = (batch_state.groupBy("feed")
+        seen = loads.select(*LOAD_STATE.fieldNames()).join(outcomes, "load_id", "left")
+        if batch_id > 0:
+            seen = seen.unionByName(spark.read.parquet(self.path(f"last_load/{batch_id - 1}")))
+        last = (seen.groupBy("feed")
                 .agg(F.max(F.struct("started_utc", "load_id", "kind", "source_used", "error", "fecha_iso")).alias("l"))
                 .select("feed", "l.*"))
-        last = cut_lineage(last)
-        last.write.mode("overwrite").parquet(state_path)
+        last.write.mode("overwrite").parquet(self.path(f"last_load/{batch_id}"))
+        return spark.read.schema(last.schema).parquet(self.path(f"last_load/{batch_id}"))
 
-    def _publish_views(self, spark: SparkSession) -> None:
+    def _publish_views(self, spark: SparkSession, last: DataFrame) -> None:
         acc = _stored(spark, self.path("accounting_archive"), ACCOUNTING_ARCHIVE)
         avg = _stored(spark, self.path("average_archive"), AVERAGE_ARCHIVE)
         empty_acc = spark.createDataFrame([], ACCOUNTING_ARCHIVE)
@@ -130,7 +131,6 @@ class RatesRefresh:
         avg = avg if avg is not None else empty_avg
         R.rates_latest(acc, acc.columns).write.mode("overwrite").parquet(self.path("accounting_latest"))
         R.rates_latest(avg, avg.columns).write.mode("overwrite").parquet(self.path("average_latest"))
-        last = spark.read.parquet(self.path("last_load"))
         outcomes = last.filter(F.col("fecha_iso").isNotNull()).select("load_id", "feed", "fecha_iso")
         status = R.rates_run_status(last.drop("fecha_iso"), outcomes, acc, avg)
         status.write.mode("overwrite").parquet(self.path("status"))

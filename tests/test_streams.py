@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from cambista import schemas
 from cambista.operators import bars as B
 from cambista.operators import snapshot as S
+from cambista.sources.tables import read_table
 from cambista.streaming import market_refresh as MR
+from cambista.streaming import rates_refresh as RR
 from cambista.streaming import resample as RS
 
 T0 = dt.datetime(2024, 3, 4, 14, 0, tzinfo=dt.timezone.utc)
@@ -95,3 +97,16 @@ def test_closing_tick_releases_the_last_bars(spark):
     _run(spark, start, landing)
     bars = spark.read.parquet(os.path.join(root, "bars")).orderBy("ts").collect()
     assert [(b.symbol, b.close, b.n_ticks) for b in bars] == [("A", 10.0, 1), ("A", 12.0, 2)]
+
+
+def test_a_repeated_batch_of_loads_changes_nothing(spark, sf001):
+    out = tempfile.mkdtemp(prefix="rates-")
+    loads = read_table(spark, sf001, "rate_loads")
+    refresh = RR.RatesRefresh(read_table(spark, sf001, "accounting_raw"), read_table(spark, sf001, "average_raw"), out)
+    middle = loads.agg(F.median("load_id")).first()[0]
+    seen = []
+    for batch_id, part in [(0, loads.where(F.col("load_id") <= middle)), (1, loads.where(F.col("load_id") > middle)),
+                           (1, loads.where(F.col("load_id") > middle)), (2, loads.limit(0))]:
+        refresh(part, batch_id)
+        seen.append([sorted(map(tuple, spark.read.parquet(f"{out}/{name}").collect()), key=repr) for name in ("status", "accounting_latest", "average_archive")])
+    assert seen[0] != seen[1] and seen[1] == seen[2] == seen[3]
