@@ -16,7 +16,7 @@ from cambista.operators import documents as D
 from cambista.operators import rates as R
 from cambista.session import cut_lineage, run_dir, use_utc
 from cambista.sources.archive import CSV_OPTIONS, read_partitioned, write_partitioned
-from cambista.sources.tables import read_table
+from cambista.sources.tables import path_exists, read_table
 
 ACCOUNTING_ARCHIVE = T.StructType([
     T.StructField("fecha_publicada", T.StringType()), T.StructField("pais", T.StringType()),
@@ -84,11 +84,43 @@ def rates_quarantine(spark: SparkSession, base: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/quarantine")
 
 
-def _ingest(spark: SparkSession, archive: DataFrame, quarantined: DataFrame, schema: T.StructType,
+def stored_archive(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    return read_partitioned(spark, path, schema) if path_exists(spark, path) else None
+
+
+def _accounting_as_raw(archive: DataFrame) -> DataFrame:
+    return archive.select("load_id", "feed", "fecha_publicada", "pais", "moneda",
+                          F.col("tc").cast(T.StringType()).alias("tc"), "generated_utc", "source_used")
+
+
+def _average_as_raw(archive: DataFrame) -> DataFrame:
+    return archive.select("load_id", F.col("pos").alias("line_no"), "feed", "generated_utc", "fecha_publicada",
+                          "tipo", "moneda", "operacion",
+                          *[F.col(m).cast(T.StringType()).alias(m) for m in schemas.AVERAGE_MEASURES])
+
+
+def fold_archive(spark: SparkSession, path: str, batch_raw: DataFrame, kind: str) -> None:
+    """Fold one batch of raw rows of a feed kind into its stored archive."""
+    build = R.accounting_archive if kind == R.ACCOUNTING else R.average_archive
+    schema = ACCOUNTING_ARCHIVE if kind == R.ACCOUNTING else AVERAGE_ARCHIVE
+    as_raw = _accounting_as_raw if kind == R.ACCOUNTING else _average_as_raw
+    fresh = build(batch_raw)
+    stored = stored_archive(spark, path, schema)
+    if stored is not None:
+        touched = fresh.select("feed", "fecha_iso").distinct()
+        # A repeated batch brings its loads again, whole: their stored rows give way.
+        competing = as_raw(stored.join(touched, DATE_PARTITIONS, "left_semi")
+                           .join(batch_raw.select("load_id").distinct(), "load_id", "left_anti"))
+        # The result replaces files it was read from: cut the lineage before writing.
+        fresh = cut_lineage(build(batch_raw.unionByName(competing)).join(touched, DATE_PARTITIONS, "left_semi"))
+    # Only a stored result is cheap to test for rows; in a fresh folder an empty one does no harm.
+    write_partitioned(fresh.select(*schema.fieldNames()), path, DATE_PARTITIONS, skip_empty=stored is not None)
+
+
+def _ingest(spark: SparkSession, raw: DataFrame, kind: str, quarantined: DataFrame, schema: T.StructType,
             columns: list[str], out: str) -> DataFrame:
-    # The archive replaces only the dates it holds; quarantined rows go to their own table.
-    # A fresh folder: an empty archive replaces nothing, so skip the emptiness pass.
-    write_partitioned(archive, f"{out}/archive", DATE_PARTITIONS, skip_empty=False)
+    # A stored date gives way to newer loads only; quarantined rows go to their own table.
+    fold_archive(spark, f"{out}/archive", raw, kind)
     # A repeated run replaces the quarantined rows of the feeds it read.
     (quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed")
      .parquet(f"{out}/quarantine"))
@@ -101,7 +133,7 @@ def accounting_ingest(spark: SparkSession, base: str, out: str | None = None) ->
     out = out or run_dir(spark, "accounting_ingest")
     raw = _raw(spark, base, "accounting_raw")
     bad = R.accounting_quarantine(raw)
-    return _ingest(spark, R.accounting_archive(raw), bad, ACCOUNTING_ARCHIVE, ACCOUNTING_COLUMNS, out)
+    return _ingest(spark, raw, R.ACCOUNTING, bad, ACCOUNTING_ARCHIVE, ACCOUNTING_COLUMNS, out)
 
 
 def average_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -109,7 +141,7 @@ def average_ingest(spark: SparkSession, base: str, out: str | None = None) -> Da
     out = out or run_dir(spark, "average_ingest")
     raw = _raw(spark, base, "average_raw")
     bad = R.average_quarantine(raw)
-    return _ingest(spark, R.average_archive(raw), bad, AVERAGE_ARCHIVE, AVERAGE_COLUMNS, out)
+    return _ingest(spark, raw, R.AVERAGE, bad, AVERAGE_ARCHIVE, AVERAGE_COLUMNS, out)
 
 
 def rates_keep_last_good(spark: SparkSession, base: str) -> DataFrame:

@@ -25,12 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cambista import schemas
 from cambista.operators import rates as R
-from cambista.plans.rates import ACCOUNTING_ARCHIVE, AVERAGE_ARCHIVE, DATE_PARTITIONS
-from cambista.session import cut_lineage, shared_dir
-from cambista.sources.archive import read_partitioned, write_partitioned
-from cambista.sources.tables import path_exists
+from cambista.plans.rates import ACCOUNTING_ARCHIVE, AVERAGE_ARCHIVE, fold_archive, stored_archive
+from cambista.session import shared_dir
 
 LOAD_STATE = T.StructType([
     T.StructField("feed", T.StringType()), T.StructField("started_utc", T.TimestampType()),
@@ -39,38 +36,6 @@ LOAD_STATE = T.StructType([
 ])
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    return read_partitioned(spark, path, schema) if path_exists(spark, path) else None
-
-
-def _accounting_as_raw(archive: DataFrame) -> DataFrame:
-    return archive.select("load_id", "feed", "fecha_publicada", "pais", "moneda",
-                          F.col("tc").cast(T.StringType()).alias("tc"), "generated_utc", "source_used")
-
-
-def _average_as_raw(archive: DataFrame) -> DataFrame:
-    return archive.select("load_id", F.col("pos").alias("line_no"), "feed", "generated_utc", "fecha_publicada",
-                          "tipo", "moneda", "operacion",
-                          *[F.col(m).cast(T.StringType()).alias(m) for m in schemas.AVERAGE_MEASURES])
-
-
-def fold_archive(spark: SparkSession, path: str, batch_raw: DataFrame, kind: str) -> None:
-    """Fold one batch of raw rows of a feed kind into its stored archive."""
-    build = R.accounting_archive if kind == R.ACCOUNTING else R.average_archive
-    schema = ACCOUNTING_ARCHIVE if kind == R.ACCOUNTING else AVERAGE_ARCHIVE
-    as_raw = _accounting_as_raw if kind == R.ACCOUNTING else _average_as_raw
-    fresh = build(batch_raw)
-    touched = fresh.select("feed", "fecha_iso").distinct()
-    stored = _stored(spark, path, schema)
-    if stored is not None:
-        # A repeated batch brings its loads again, whole: their stored rows give way.
-        competing = as_raw(stored.join(touched, DATE_PARTITIONS, "left_semi")
-                           .join(batch_raw.select("load_id").distinct(), "load_id", "left_anti"))
-        # The result replaces files it was read from: cut the lineage before writing.
-        fresh = cut_lineage(build(batch_raw.unionByName(competing)).join(touched, DATE_PARTITIONS, "left_semi"))
-    write_partitioned(fresh.select(*schema.fieldNames()), path, DATE_PARTITIONS)
-
-
 class RatesRefresh:
     """The ``foreachBatch`` body of the rates refresh, writing under ``out``."""
 
@@ -123,8 +88,8 @@ class RatesRefresh:
         return spark.read.schema(last.schema).parquet(self.path(f"last_load/{batch_id}"))
 
     def _publish_views(self, spark: SparkSession, last: DataFrame) -> None:
-        acc = _stored(spark, self.path("accounting_archive"), ACCOUNTING_ARCHIVE)
-        avg = _stored(spark, self.path("average_archive"), AVERAGE_ARCHIVE)
+        acc = stored_archive(spark, self.path("accounting_archive"), ACCOUNTING_ARCHIVE)
+        avg = stored_archive(spark, self.path("average_archive"), AVERAGE_ARCHIVE)
         empty_acc = spark.createDataFrame([], ACCOUNTING_ARCHIVE)
         empty_avg = spark.createDataFrame([], AVERAGE_ARCHIVE)
         acc = acc if acc is not None else empty_acc

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cambista import schemas
 from cambista.operators import backfill as B
 from cambista.plans import market, rates
 from cambista.sources.archive import write_partitioned
@@ -57,3 +58,15 @@ def test_small_dates_get_one_file_each(spark, tmp_path):
     rows = spark.range(3000).withColumn("day", (F.col("id") % 3).cast("string"))
     write_partitioned(rows, str(tmp_path / "days"), ["day"])
     assert len(list((tmp_path / "days").glob("day=*/*.parquet"))) == 3
+
+
+def test_an_older_load_does_not_replace_a_newer_one(spark, tmp_path):
+    def load(number, hour, rate):
+        base = str(tmp_path / f"load-{number}")
+        row = (number, "f", "05/01/2024", "P", "M", rate, dt.datetime(2024, 1, 5, hour), "primary")
+        spark.createDataFrame([row], schemas.ACCOUNTING_RAW).write.parquet(f"{base}/accounting_raw.parquet")
+        return [(r.pais, str(r.tc)) for r in rates.accounting_ingest(spark, base, out=str(tmp_path / "out")).collect()]
+
+    assert load(1, 20, "2.5") == [("P", "2.500000")]
+    assert load(2, 19, "9") == [("P", "2.500000")]
+    assert load(3, 21, "3") == [("P", "3.000000")]
