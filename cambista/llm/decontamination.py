@@ -1,6 +1,7 @@
 """Benchmark items inside documents, also paraphrased ones, by latent semantic retrieval.
 
-1. Word frequencies of the whole corpus give every word its weight.
+1. The share of distinct texts with a word gives the word its weight, so copies of a
+   document don't make its words common.
 2. A randomised singular value decomposition of the weighted passages, summed over all
    partitions, finds the directions in which passages near the benchmark vary most.
 3. Every passage of every document is projected there and compared with the passages of
@@ -33,7 +34,8 @@ COSINE = 0.6
 COMMON = 0.6  # share of an item's content words that must occur in order
 PARAPHRASED = 0.4  # enough if the answer is there
 ANSWERED = 0.5  # share of the answer's content words that must occur
-FREQUENT, FEW = 1e-3, 20  # words above this share of all words and some more have no weight; the others are content words
+FREQUENT, FEW = 0.2, 20  # words in more than this share of the distinct texts and some more are common; the others are content words
+LEAST = 0.1  # weight of common words, so that passages made only of them can be compared
 BLOCK_WORDS = 200_000
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _SIGNS = b".,;:!?\"'()[]{}<>*_`|"
@@ -140,19 +142,21 @@ def _streams(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[p
         yield batch, buckets_of(chain.from_iterable(words), int(ends[-1]) if len(ends) else 0), ends
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """Occurrences of each bucket's words over all documents."""
+def word_weights(docs: DataFrame) -> np.ndarray:
+    """Weight of each bucket's words by the number of distinct texts that have them; below zero for common words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int64)
-        for _, ids, _ in _streams(batches, 0):
-            counts += np.bincount(ids, minlength=BUCKETS)
+        counts = np.zeros(BUCKETS + 1, np.int64)  # the last cell counts the texts
+        for batch in batches:
+            words = [set(words_of(t.as_py())) for t in batch.column(0)]
+            counts[:-1] += np.bincount(buckets_of(chain.from_iterable(words), sum(map(len, words))), minlength=BUCKETS)
+            counts[-1] += len(words)
         seen = np.nonzero(counts)[0]
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["bucket", "n"])
 
-    out = np.zeros(BUCKETS, np.int64)
-    found = docs.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    out[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
-    return out
+    counts = np.zeros(BUCKETS + 1, np.int64)
+    found = docs.select("text").distinct().mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    return np.log((FREQUENT * counts[-1] + FEW) / np.maximum(counts[:-1], 1))
 
 
 def latent_basis(docs: DataFrame, search: Search, rank: int = RANK) -> np.ndarray:
@@ -231,18 +235,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items or documents the result is empty.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.regexp_extract(F.rtrim("text"), r"([^.!?\n]*[.!?]*)$", 1)
-    counts, out, block, size = None, None, [], 0
+    weights, out, block, size = None, None, [], 0
     rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text", answer.alias("answer")).where("text is not null").distinct()
 
     def searched(items: list[Item]) -> DataFrame:
-        weights = np.log((FREQUENT * counts.sum() + FEW) / np.maximum(counts, 1))
-        search = Search(items, np.maximum(weights, 0), weights > 0)
+        search = Search(items, np.maximum(weights, LEAST), weights > 0)
         search.prepare(latent_basis(docs, search))
         return _found(docs, search)
 
     for row in chain(rows.toLocalIterator(), [None]):
         if block and (row is None or size > BLOCK_WORDS):
-            counts = word_counts(docs) if counts is None else counts
+            weights = word_weights(docs) if weights is None else weights
             part = searched(block)
             out, block, size = part if out is None else out.union(part), [], 0
         if row is not None and (words := words_of(row["text"])):
