@@ -6,7 +6,9 @@
    partitions, finds the directions in which passages near the benchmark vary most.
 3. Every passage of every document is projected there and compared with the passages of
    the items by cosine.
-4. Around each candidate, the longest common subsequence of content words with the whole
+4. Places with as many of an item's words as a match needs are candidates too, whatever
+   their cosine: short or much edited items are diluted by the text around them.
+5. Around each candidate, the longest common subsequence of content words with the whole
    item decides. A weaker match counts if the item's answer is there as well.
 
 A passage can be no more similar to an item than the share of its weight that lies on
@@ -37,6 +39,7 @@ ANSWERED = 0.5  # share of the answer's content words that must occur
 FREQUENT, FEW = 0.2, 20  # words in more than this share of the distinct texts and some more are common; the others are content words
 LEAST = 0.1  # weight of common words, so that passages made only of them can be compared
 BLOCK_WORDS = 200_000
+PART_WORDS = 1 << 14  # words of documents that are looked up together
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _SIGNS = b".,;:!?\"'()[]{}<>*_`|"
 
@@ -70,11 +73,52 @@ class Search:
     basis: np.ndarray | None = None
     queries: np.ndarray | None = None
     owner: np.ndarray | None = None
+    first: np.ndarray = field(init=False)  # where each bucket's items start in ``holders``
+    holders: np.ndarray = field(init=False)
+    needed: np.ndarray = field(init=False)  # fewest words of each item in a match
+    reach: np.ndarray = field(init=False)  # words over which they may be spread
+    step: np.ndarray = field(init=False)  # starts within so many words are tried together
 
     def __post_init__(self) -> None:
         self.known = np.zeros(BUCKETS, bool)
         for item in self.items:
             self.known[item.buckets] = True
+        wanted = [self.wanted(item) for item in self.items]
+        words = [np.unique(w) for w in wanted]
+        buckets = np.concatenate(words)
+        self.first = np.searchsorted(np.sort(buckets), np.arange(BUCKETS + 1))
+        holders = np.repeat(np.arange(len(words)), [len(w) for w in words])[np.argsort(buckets, kind="stable")]
+        self.holders = holders.astype(np.min_scalar_type(len(words)))
+        self.needed = np.array([int(np.ceil(PARAPHRASED * len(w) - 1e-9)) for w in wanted])
+        self.step = np.array([max(1, len(item.buckets) // 4) for item in self.items])
+        self.reach = np.array([len(item.buckets) for item in self.items]) + self.step
+
+    def wanted(self, item: Item) -> np.ndarray:
+        """The item's words that a match is measured by: content words, or all if those are few."""
+        content = item.buckets[self.content[item.buckets]]
+        return content if len(content) >= 4 else item.buckets
+
+    def sharing(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Places ``(start, item)`` from which a document has as many of the item's words as a match needs."""
+        for low in range(0, len(ids), PART_WORDS):
+            part = ids[low:low + PART_WORDS + int(self.reach.max())]
+            n = self.first[part + 1] - self.first[part]
+            before = np.cumsum(n) - n
+            places = np.repeat(np.arange(len(part)), n)
+            items = self.holders[np.arange(len(places)) + np.repeat(self.first[part] - before, n)]
+            order = np.argsort(items, kind="stable")
+            places, items = places[order] + low, items[order]
+            last = np.arange(len(items)) + self.needed[items] - 1
+            at = np.nonzero(last < len(items))[0]
+            at = at[(items[last[at]] == items[at]) & (places[last[at]] - places[at] < self.reach[items[at]])]
+            at = at[np.searchsorted(ends, places[at], "right") == np.searchsorted(ends, places[last[at]], "right")]
+            cells = places[at] // self.step[items[at]]
+            new = np.append(True, (np.diff(cells) != 0) | (items[at][1:] != items[at][:-1]))[:len(at)]
+            yield from zip(places[at[new]].tolist(), items[at[new]].tolist())
+
+    def cosine(self, ids: np.ndarray, item: int) -> float:
+        """Highest latent similarity of one passage to the item's passages."""
+        return float((_unit(self.project(ids[None, :], self.basis)) @ self.queries[self.owner == item].T).max())
 
     def passages(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and bucket rows of the passages that can be similar to an item; short ones end in -1."""
@@ -122,16 +166,14 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
 
 def _verified(search: Search, item: Item, ids: np.ndarray) -> tuple[float, bool] | None:
     """Share of the item's content words that ``ids`` has in order, and whether it has the answer; none if too few."""
-    wanted = item.buckets[search.content[item.buckets]]
-    there = ids[search.content[ids]]
-    if len(wanted) < 4:
-        wanted, there = item.buckets, ids
-    if not len(wanted):
-        return None
+    wanted = search.wanted(item)
+    there = ids if len(wanted) == len(item.buckets) else ids[search.content[ids]]
     share = common_subsequence(wanted, there) / len(wanted)
+    if share < PARAPHRASED:
+        return None
     answer = np.unique(item.answer[search.content[item.answer]])
     answered = bool(len(answer)) and float(np.isin(answer, there).mean()) >= ANSWERED
-    return (share, answered) if share >= COMMON or share >= PARAPHRASED and answered else None
+    return (share, answered) if share >= COMMON or answered else None
 
 
 def _streams(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -193,26 +235,38 @@ def _add_passages(total: np.ndarray, search: Search, rows: np.ndarray, start: np
     np.add.at(total, ids, search.project(rows, start)[at] * search.weights[ids, None].astype(np.float32))
 
 
+def _similar(search: Search, ids: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """Passages ``(start, item, cosine)`` that are similar to an item in the latent space."""
+    starts, rows = search.passages(ids)
+    for k in range(0, len(rows), 2000):
+        near = _unit(search.project(rows[k:k + 2000], search.basis)) @ search.queries.T
+        for i, j in zip(*np.nonzero(near >= COSINE)):
+            yield int(starts[k + i]), int(search.owner[j]), float(near[i, j])
+
+
 def _found(docs: DataFrame, search: Search) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, ids, ends in _streams(batches, 1):
-            starts, rows = search.passages(ids)
             best: dict[tuple[int, int], tuple[float, bool, float]] = {}
             tried: set[tuple[int, int, int]] = set()
-            for k in range(0, len(rows), 2000):
-                near = _unit(search.project(rows[k:k + 2000], search.basis)) @ search.queries.T
-                for i, j in zip(*np.nonzero(near >= COSINE)):
-                    at, item = int(starts[k + i]), search.items[search.owner[j]]
-                    reach = len(item.buckets)
-                    first, last = np.searchsorted(ends, [at, min(at + WINDOW, len(ids)) - 1], "right")
-                    for doc in range(first, last + 1):  # a passage may span the end of a text
-                        if (place := (doc, int(search.owner[j]), at // max(STRIDE, reach // 2))) in tried:
-                            continue
-                        tried.add(place)
-                        begin = ends[doc - 1] if doc else 0
-                        part = ids[max(begin, at - reach - STRIDE):min(ends[doc], at + WINDOW + reach + max(STRIDE, reach // 2))]
-                        if match := _verified(search, item, part):
-                            best[doc, item.item_id] = max(best.get((doc, item.item_id), (0.0, False, 0.0)), (*match, float(near[i, j])))
+            for at, owner, cosine in _similar(search, ids):
+                item = search.items[owner]
+                reach = len(item.buckets)
+                first, last = np.searchsorted(ends, [at, min(at + WINDOW, len(ids)) - 1], "right")
+                for doc in range(first, last + 1):  # a passage may span the end of a text
+                    if (place := (doc, owner, at // max(STRIDE, reach // 2))) in tried:
+                        continue
+                    tried.add(place)
+                    begin = ends[doc - 1] if doc else 0
+                    part = ids[max(begin, at - reach - STRIDE):min(ends[doc], at + WINDOW + reach + max(STRIDE, reach // 2))]
+                    if match := _verified(search, item, part):
+                        best[doc, item.item_id] = max(best.get((doc, item.item_id), (0.0, False, 0.0)), (*match, cosine))
+            for at, owner in search.sharing(ids, ends):
+                item, doc = search.items[owner], int(np.searchsorted(ends, at, "right"))
+                known = best.get((doc, item.item_id), (0.0, False, 0.0))
+                part = ids[at:min(ends[doc], at + search.reach[owner] + search.step[owner])]
+                if known[0] < 1 and (match := _verified(search, item, part)) and match > known[:2]:
+                    best[doc, item.item_id] = (*match, max(known[2], search.cosine(part[:WINDOW], owner)))
             docs_found = [d for d, _ in best]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(docs_found, pa.int64())), pa.array([i for _, i in best], pa.int64()),
