@@ -28,10 +28,12 @@ LIMITS = {"hex": 3.0, "mixed": 3.7}
 #: Strings that look random and are public: digests of nothing, placeholders, identifiers by format.
 ALLOWED = (
     re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
-    re.compile(r"(?i)(x+|0+|example|sample|placeholder|changeme|your)[A-Za-z0-9+/_=-]*"),
+    re.compile(r"(?i)x+|0+"),
     re.compile(r"d41d8cd98f00b204e9800998ecf8427e|da39a3ee5e6b4b0d3255bfef95601890afd80709"),
     re.compile(r"(?i)[A-Z0-9+/_=-]*(abcdefghij|0123456789)[A-Z0-9+/_=-]*"),
 )
+#: Words that begin a placeholder, unless what follows them looks random.
+_PLACEHOLDER = re.compile(r"(?i)(?:(?:example|sample|placeholder|changeme|your)[+/_=-]*)+")
 
 
 def window_entropy(text: str, width: int = WINDOW) -> float:
@@ -56,13 +58,15 @@ def window_entropy(text: str, width: int = WINDOW) -> float:
 
 def looks_random(text: str) -> bool:
     """Whether a candidate is a secret by its entropy and on no allow-list."""
+    if m := _PLACEHOLDER.match(text):
+        text = text[m.end():]
     digits = sum(c in "0123456789" for c in text)
     if digits < 3 or digits == len(text) or any(p.fullmatch(text) for p in ALLOWED):
         return False
     if len(_PLAIN.findall(text)) * 5 < len(text):  # words and numbers, as in paths and names
         return False
     kind = "hex" if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text) else "mixed"
-    return window_entropy(text) >= LIMITS[kind]
+    return window_entropy(text) >= LIMITS[kind] * log2(min(len(text), WINDOW)) / log2(WINDOW)
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
