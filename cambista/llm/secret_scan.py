@@ -22,6 +22,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _PLAIN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+_JOINTS = re.compile(r"[+/_=-]+")
 WINDOW = 20
 #: Bits per character that the best window must reach, by class.
 LIMITS = {"hex": 3.0, "mixed": 3.7}
@@ -56,14 +57,19 @@ def window_entropy(text: str, width: int = WINDOW) -> float:
     return log2(width) - least / width
 
 
+def _worded(text: str) -> bool:
+    """Whether a string consists of words and numbers, as paths and names do."""
+    pieces = _PLAIN.findall(text)
+    if len(pieces) * 5 < len(text) or all(_PLAIN.fullmatch(part) for part in _JOINTS.split(text) if part):
+        return True
+    return len(pieces) * 3 <= len(text) and sum(p.isdigit() for p in pieces) < 2
+
+
 def looks_random(text: str) -> bool:
     """Whether a candidate is a secret by its entropy and on no allow-list."""
     if m := _PLACEHOLDER.match(text):
         text = text[m.end():]
-    digits = sum(c in "0123456789" for c in text)
-    if digits < 3 or digits == len(text) or any(p.fullmatch(text) for p in ALLOWED):
-        return False
-    if len(_PLAIN.findall(text)) * 5 < len(text):  # words and numbers, as in paths and names
+    if not text or _worded(text) or any(p.fullmatch(text) for p in ALLOWED):
         return False
     kind = "hex" if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text) else "mixed"
     return window_entropy(text) >= LIMITS[kind] * log2(min(len(text), WINDOW)) / log2(WINDOW)
