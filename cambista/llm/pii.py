@@ -2,9 +2,10 @@
 
 Wide patterns propose spans that may overlap: everything shaped like an address with an
 at sign, and every longer group of digits. Those that coincide with a valid fixed format
-teach the trees how personal data looks by its format and its surroundings; a share of
-the texts is held out to find the score that reaches the wanted precision. Proposals
-above it that overlap no fixed format are added.
+teach the trees how personal data looks by its format and its surroundings, and so do
+those of formats that words such as "phone" or "mail" often announce, as with national
+phone numbers. A share of the texts is held out to find the score that reaches the wanted
+precision. Proposals above it that overlap no fixed format are added.
 
 Patterns mark their matches inside the text, and splitting at the marks gives lengths
 from which positions follow. All of it runs as SQL expressions and joins of short rows.
@@ -31,6 +32,7 @@ PATTERNS = {
     "number": r"[+(]?[0-9](?:[\x20().+/-]{0,2}[0-9]){6,}+",
 }
 PRECISION = 0.95
+ANNOUNCED = 0.2  # share of a format's proposals after an announcing word that makes all of them personal data
 MARK, INSTEAD = "\u0001", "\u0002"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 KEYS = ["doc_id", "text_hash"]
@@ -89,6 +91,17 @@ def proposals(docs: DataFrame) -> DataFrame:
                         _valid(F.col("kind"), F.col("match")).alias("valid"), *(v.alias(k) for k, v in features.items()))
 
 
+def _personal(cells: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether the proposals of each cell that overlap no fixed format count as personal data.
+
+    ``other`` has their number by cell. They do after an announcing word, and everywhere
+    if their format is announced often.
+    """
+    named = cells[:, FEATURES.index("named")] > 0
+    formats = np.unique(np.delete(cells, FEATURES.index("named"), axis=1), axis=0, return_inverse=True)[1].reshape(-1)
+    return named | (np.bincount(formats, other * named) >= ANNOUNCED * np.maximum(np.bincount(formats, other), 1))[formats]
+
+
 def _added(found: DataFrame, precision: float) -> DataFrame:
     """Proposals without a fixed format in them that the trees choose."""
     fixed = F.col("kind").isin(*KINDS[:4])
@@ -106,6 +119,9 @@ def _added(found: DataFrame, precision: float) -> DataFrame:
     if not len(table):
         return wide.drop("known")
     cells, (yes, no, held_yes, held_no) = table[:, :len(FEATURES)], table[:, len(FEATURES):].T
+    personal = _personal(cells, no + held_no)
+    yes, no = yes + no * personal, no * ~personal
+    held_yes, held_no = held_yes + held_no * personal, held_no * ~personal
     trees = boost(cells, yes, no)
     least = calibrated(trees, cells, held_yes, held_no, precision)
     score = sum((t.apply(lambda i: F.col(FEATURES[i])) for t in trees), F.lit(0.0))
