@@ -49,18 +49,27 @@ def _records(items: Column, fields: list[str]) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(items, encode), ","), F.lit("]"))
 
 
-def accounting_hash(fecha_publicada: Column, data: Column) -> Column:
-    """Hash of an accounting publication: its rows go under the key ``rows``."""
-    text = _obj([("fecha_publicada", json_string(fecha_publicada)),
+def accounting_text(fecha_publicada: Column, data: Column) -> Column:
+    """Canonical text of an accounting publication: its rows go under the key ``rows``."""
+    return _obj([("fecha_publicada", json_string(fecha_publicada)),
                  ("rows", _records(data, ["pais", "moneda", "tc"]))])
-    return F.sha2(text, 256)
 
 
-def average_hash(fecha_publicada: Column, sections: dict[str, Column]) -> Column:
-    """Hash of an average-rate publication over its three sections in order."""
+def accounting_hash(fecha_publicada: Column, data: Column) -> Column:
+    """Hash of an accounting publication."""
+    return F.sha2(accounting_text(fecha_publicada, data), 256)
+
+
+def average_text(fecha_publicada: Column, sections: dict[str, Column]) -> Column:
+    """Canonical text of an average-rate publication: its three sections in order."""
     pairs = [("fecha_publicada", json_string(fecha_publicada))]
     pairs += [(s, _records(sections[s], SECTION_FIELDS[s])) for s in SECTIONS]
-    return F.sha2(_obj(pairs), 256)
+    return _obj(pairs)
+
+
+def average_hash(fecha_publicada: Column, sections: dict[str, Column]) -> Column:
+    """Hash of an average-rate publication."""
+    return F.sha2(average_text(fecha_publicada, sections), 256)
 
 
 def accounting_documents(archive: DataFrame) -> DataFrame:
@@ -140,18 +149,26 @@ def _flat(tipo: str, fields: dict[str, Column]) -> Column:
     return F.struct(*cols)
 
 
-def average_flatten(docs: DataFrame, desk_currency: str = DESK_CURRENCY) -> DataFrame:
-    """Stack a nested document's sections into one sparse table tagged by ``tipo``;
-    ``pos`` runs from 1 across the sections in order. Desk rows get
-    ``desk_currency``; fields a section lacks are null; all-null rows stay."""
-    od = F.transform("oferta_demanda", lambda r: _flat("oferta_demanda", {
+def stacked_sections(sections: dict[str, Column], desk_currency: str = DESK_CURRENCY) -> Column:
+    """A document's three sections as one array of sparse rows tagged by ``tipo``.
+
+    Desk rows get ``desk_currency``; fields a section lacks are null; all-null rows stay.
+    """
+    od = F.transform(sections["oferta_demanda"], lambda r: _flat("oferta_demanda", {
         "moneda": r["moneda"], "compra": r["compra"], "venta": r["venta"]}))
-    mb = F.transform("mesa_bcr", lambda r: _flat("mesa_bcr", {
+    mb = F.transform(sections["mesa_bcr"], lambda r: _flat("mesa_bcr", {
         "moneda": F.lit(desk_currency), "operacion": r["operacion"],
         "promedio_ponderado": r["promedio_ponderado"], "minimo": r["minimo"], "maximo": r["maximo"]}))
-    mp = F.transform("mercado_profesional", lambda r: _flat("mercado_profesional", {
+    mp = F.transform(sections["mercado_profesional"], lambda r: _flat("mercado_profesional", {
         "moneda": r["moneda"], "promedio_ponderado": r["promedio_ponderado"]}))
-    stacked = docs.select("load_id", F.posexplode(F.concat(od, mb, mp)).alias("p", "r"))
+    return F.concat(od, mb, mp)
+
+
+def average_flatten(docs: DataFrame, desk_currency: str = DESK_CURRENCY) -> DataFrame:
+    """Stack a nested document's sections into one sparse table; ``pos`` runs from 1
+    across the sections in order."""
+    rows = stacked_sections({s: F.col(s) for s in SECTIONS}, desk_currency)
+    stacked = docs.select("load_id", F.posexplode(rows).alias("p", "r"))
     return stacked.select("load_id", (F.col("p") + 1).cast(T.IntegerType()).alias("pos"), "r.*")
 
 

@@ -143,6 +143,11 @@ BACKFILL_RESPONSES = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+PUBLISHED_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 TABLES = {
     "instrument_list": INSTRUMENT_LIST,
     "price_ticks": PRICE_TICKS,
@@ -154,6 +159,7 @@ TABLES = {
     "average_docs": AVERAGE_DOCS,
     "backfill_requests": BACKFILL_REQUESTS,
     "backfill_responses": BACKFILL_RESPONSES,
+    "published_files": PUBLISHED_FILES,
 }
 
 # Published accounting rows (CSV twin) and the archive columns written per date.

@@ -41,23 +41,23 @@ def _folder():
 
 
 def test_accounting_twins_agree_and_skip_latest(spark):
-    root = _folder()
-    rows = P.accounting_scan_csv(spark, root, "acc").orderBy("pais").collect()
+    files = P.files_in(spark, _folder())
+    rows = P.accounting_scan_csv(files, "acc").orderBy("pais").collect()
     assert [(r.fecha_iso, r.pais, r.moneda, r.tc) for r in rows] == [
         (dt.date(2024, 1, 5), "Alfa, República de", "Dólar Alfa", Decimal("3.500000")),
         (dt.date(2024, 1, 5), "Beta", "Peso Beta ", Decimal("0.000125"))]
-    docs = P.accounting_scan_json(spark, root, "acc").orderBy("pais").collect()
+    docs = P.accounting_scan_json(files, "acc").orderBy("pais").collect()
     assert [(r.pais, r.moneda, r.tc) for r in docs] == [(r.pais, r.moneda, r.tc) for r in rows]
 
 
 def test_average_csv_blanks_are_null(spark):
-    rows = P.average_scan_csv(spark, _folder(), "avg").orderBy("tipo").collect()
+    rows = P.average_scan_csv(P.files_in(spark, _folder()), "avg").orderBy("tipo").collect()
     assert rows[0].tipo == "mesa_bcr" and rows[0].operacion == "VENTA" and rows[0].compra is None
     assert rows[1].venta == Decimal("4.100000") and rows[1].compra is None
 
 
 def test_scanned_rows_hash_like_the_published_vector(spark):
-    rows = P.accounting_scan_csv(spark, _folder(), "acc")
+    rows = P.accounting_scan_csv(P.files_in(spark, _folder()), "acc")
     archive = rows.selectExpr("'f' as feed", "fecha_iso", "'05/01/2024' as fecha_publicada",
                               "pais", "replace(moneda, 'Beta ', 'Beta') as moneda", "tc",
                               "row_number() over (order by pais, moneda) as pos", "1L as load_id",
@@ -69,8 +69,8 @@ def test_scanned_rows_hash_like_the_published_vector(spark):
 def test_hash_audit_flags_a_wrong_stored_hash(spark):
     from pyspark.sql import functions as F
 
-    root = _folder()
-    docs = spark.read.schema(P.ACCOUNTING_JSON).option("multiLine", "true").json(f"{root}/acc_{P.DATED}.json")
+    files = P.dated_files(P.files_in(spark, _folder()), "acc", "json")
+    docs = files.select(P.json_document(F.col("content"), P.ACCOUNTING_DOCUMENT).alias("doc")).select("doc.*")
     audit = D.verify_hashes(docs, "accounting").first()
     assert audit.stored_hash == "h" and not audit.agree
     fixed = docs.withColumn("hash", F.lit("55049ff98a0f6d575f7c0de2951ee4c2256ebe71568c245f06aef61614c53fa9"))
