@@ -7,15 +7,17 @@ from cambista.functions.numbers import (
     is_valid_price,
     parse_plain_decimal,
     parse_price,
+    parse_rate,
     round_exact,
     shortest_number_text,
 )
-from cambista.functions.text import json_string
+from cambista.functions.text import clean_name, json_string
 from cambista.functions.times import day_first, iso_instant, parse_day_first
 
 __all__ = [
     "NUMBER_TEXT",
     "PLAIN_DECIMAL",
+    "clean_name",
     "day_first",
     "is_valid_price",
     "iso_instant",
@@ -23,6 +25,7 @@ __all__ = [
     "parse_day_first",
     "parse_plain_decimal",
     "parse_price",
+    "parse_rate",
     "round_exact",
     "shortest_number_text",
 ]

@@ -13,6 +13,9 @@ NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A plain published rate: digits, then at most six decimals after a '.'.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,6})?$"
 
+# The same number with an exponent, as short number text writes rates below 0.0001.
+EXPONENT_NUMBER = r"^(-?[0-9]+(?:\.[0-9]+)?)[eE]([+-]?[0-9]+)$"
+
 _INF = float("inf")
 
 
@@ -39,6 +42,20 @@ def parse_plain_decimal(text: Column, precision: int = 18, scale: int = 6) -> Co
     return F.when(trimmed.rlike(pattern), trimmed.try_cast(T.DecimalType(precision, scale)))
 
 
+def parse_rate(text: Column, precision: int = 18, scale: int = 6) -> Column:
+    """Rate text to decimal: a plain decimal as in :func:`parse_plain_decimal`, or a number in
+    exponent form (``8.1e-05``) whose value has at most ``scale`` decimals, else null."""
+    trimmed = F.trim(text)
+    mantissa = F.regexp_extract(trimmed, EXPONENT_NUMBER, 1)
+    exponent = F.regexp_extract(trimmed, EXPONENT_NUMBER, 2).try_cast(T.IntegerType())
+    digits = F.regexp_replace(mantissa, "[-.]", "")
+    written = F.length(F.regexp_extract(mantissa, r"\.([0-9]+)$", 1))
+    trailing = F.length(F.regexp_extract(digits, "(0*)$", 1))
+    fits = (written - trailing - exponent <= scale) | digits.rlike("^0+$")
+    return (F.when(trimmed.rlike(EXPONENT_NUMBER), F.when(fits, trimmed.try_cast(T.DecimalType(precision, scale))))
+            .otherwise(parse_plain_decimal(text, precision, scale)))
+
+
 def round_exact(value: Column, digits: int) -> Column:
     """Round a double to ``digits`` decimals by its exact binary value, half to even,
     as Python's ``round`` does (2.675 to two decimals is 2.67).

@@ -15,3 +15,14 @@ def json_string(text: Column) -> Column:
     encoded = F.to_json(F.array(text))
     return F.when(text.isNull(), F.lit("null")).otherwise(
         F.regexp_extract(encoded, r"(?s)^\[(.*)\]$", 1))
+
+
+def clean_name(text: Column) -> Column:
+    """A name without white space at its ends (also non-breaking) and in composed Unicode form.
+
+    Plain ASCII needs no composing. The composing is done by the ICU library that ships with
+    Spark, so names stay out of Python.
+    """
+    trimmed = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), trimmed, F.lit(False))
+    return F.when(trimmed.rlike(r"[^\x00-\x7F]"), composed).otherwise(trimmed)

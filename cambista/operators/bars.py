@@ -87,6 +87,13 @@ def latest_bar_versions(bars: DataFrame) -> DataFrame:
                     key_ts(F.col("k")).alias("fetched_at")))
 
 
+def daily_closes(bars: DataFrame) -> DataFrame:
+    """Valid daily closes of every symbol: the latest fetch per day, dropped if its close is unusable."""
+    latest = latest_bar_versions(bars.filter(F.col("interval") == DAILY).select(
+        "symbol", "interval", "ts", "seq", "close", "fetched_at"))
+    return latest.filter(is_valid_price(F.col("close"))).select("symbol", "ts", "close")
+
+
 def lookback_bounds(as_of: dt.datetime, days: int) -> dt.datetime:
     """Start (UTC midnight) of the ``days`` UTC dates ending on ``as_of``'s date."""
     as_of = as_of.astimezone(dt.timezone.utc) if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)

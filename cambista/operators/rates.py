@@ -9,11 +9,13 @@ published content hash covers them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cambista.functions import day_first, parse_day_first, parse_plain_decimal
+from cambista.functions import clean_name, day_first, parse_day_first, parse_plain_decimal, parse_rate
 from cambista.schemas import AVERAGE_MEASURES
 
 ACCOUNTING = "accounting"
@@ -23,14 +25,16 @@ SECTIONS = ["oferta_demanda", "mesa_bcr", "mercado_profesional"]
 # Run-status message formats of the publication feeds (values as published).
 STATUS_OK_PREFIX = "OK | source="
 STATUS_WARNING = "WARNING: No se pudo actualizar hoy. Se conserva data previa. Detalle: "
+STATUS_NO_ROWS = "No se parsearon filas de TC"
 
 
 # ---------------------------------------------------------------- typing
 
-def _typed_accounting(raw: DataFrame) -> DataFrame:
-    # Raw columns plus fecha_iso, tc_value and reason (null when the row is valid).
+def _typed_accounting(raw: DataFrame, rate: Callable[[Column], Column] = parse_plain_decimal) -> DataFrame:
+    # Raw columns plus fecha_iso, tc_value and reason (null when the row is valid). The archive
+    # holds plain decimals only; reports on the rows as scraped also read exponent form.
     fecha = parse_day_first(F.col("fecha_publicada"))
-    tc = parse_plain_decimal(F.col("tc"))
+    tc = rate(F.col("tc"))
     reason = F.when(fecha.isNull(), F.lit("bad_date")).when(tc.isNull(), F.lit("bad_rate"))
     return raw.withColumns({"fecha_iso": fecha, "tc_value": tc, "reason": reason})
 
@@ -53,9 +57,9 @@ def _average_inline(raw: DataFrame) -> DataFrame:
 
 def accounting_normalize(raw: DataFrame) -> DataFrame:
     """Type every accounting row: ``fecha_iso`` from strict ``dd/MM/yyyy`` text, ``tc``
-    from a plain decimal; ``valid`` and ``reason`` (``bad_date`` first, else
-    ``bad_rate``). Country and currency stay byte for byte."""
-    return _typed_accounting(raw).select(
+    from a plain decimal or a number in exponent form; ``valid`` and ``reason``
+    (``bad_date`` first, else ``bad_rate``). Country and currency stay byte for byte."""
+    return _typed_accounting(raw, parse_rate).select(
         "load_id", "pais", "moneda", "fecha_iso", F.col("tc_value").alias("tc"),
         F.col("reason").isNull().alias("valid"), "reason")
 
@@ -69,9 +73,9 @@ def average_normalize(raw: DataFrame) -> DataFrame:
         F.col("reason").isNull().alias("valid"), "reason")
 
 
-def accounting_quarantine(raw: DataFrame) -> DataFrame:
-    """Accounting rows that fail typing, with their reason."""
-    return _typed_accounting(raw).filter(F.col("reason").isNotNull()).select(
+def accounting_quarantine(raw: DataFrame, rate: Callable[[Column], Column] = parse_plain_decimal) -> DataFrame:
+    """Accounting rows that ``rate`` or the date can't type, with their reason."""
+    return _typed_accounting(raw, rate).filter(F.col("reason").isNotNull()).select(
         F.lit(ACCOUNTING).alias("kind"), "load_id", F.lit(None).cast(T.IntegerType()).alias("line_no"),
         "pais", "moneda", "feed", "fecha_publicada", "reason")
 
@@ -85,7 +89,7 @@ def average_quarantine(raw: DataFrame) -> DataFrame:
 
 def rates_quarantine(accounting_raw: DataFrame, average_raw: DataFrame) -> DataFrame:
     """Raw rows of both feeds that fail typing, with their reason."""
-    return accounting_quarantine(accounting_raw).unionByName(average_quarantine(average_raw))
+    return accounting_quarantine(accounting_raw, parse_rate).unionByName(average_quarantine(average_raw))
 
 
 def average_typed_rows(raw: DataFrame) -> DataFrame:
@@ -138,10 +142,11 @@ def accounting_order(archive: DataFrame) -> DataFrame:
     return archive.select("feed", "fecha_iso", "pais", "moneda", "pos")
 
 
-def load_outcomes(accounting_raw: DataFrame, average_raw: DataFrame) -> DataFrame:
+def load_outcomes(accounting_raw: DataFrame, average_raw: DataFrame,
+                  rate: Callable[[Column], Column] = parse_plain_decimal) -> DataFrame:
     """Per load: its publication date (from valid rows) and valid-row count; loads
-    with no valid row are absent."""
-    acc = _typed_accounting(accounting_raw).filter(F.col("reason").isNull()).select("load_id", "feed", "fecha_iso")
+    with no valid row are absent. ``rate`` reads the accounting rates."""
+    acc = _typed_accounting(accounting_raw, rate).filter(F.col("reason").isNull()).select("load_id", "feed", "fecha_iso")
     avg = _average_inline(average_raw).filter(F.col("reason").isNull()).select("load_id", "feed", "fecha_iso")
     return acc.unionByName(avg).groupBy("load_id", "feed", "fecha_iso").agg(F.count("*").alias("n_rows"))
 
@@ -234,6 +239,94 @@ def rates_fixing_series(archive: DataFrame) -> DataFrame:
             .select("feed", "fecha_iso", F.col("pm.promedio_ponderado").alias("tc_fix")))
 
 
+def accounting_rate_calendar(archive: DataFrame) -> DataFrame:
+    """The accounting rate in force on every calendar day of each feed.
+
+    Names are trimmed and composed first, so that one currency is one series; if a date
+    then holds a pair twice, its later row counts. A pair keeps its last rate until a newer
+    publication carries it, up to the feed's last archived date. Each publication is spread
+    over the days until the pair's next one: no join of rates with days.
+    """
+    named = (archive.groupBy("feed", F.col("fecha_iso").alias("rate_date"), clean_name(F.col("pais")).alias("pais"),
+                             clean_name(F.col("moneda")).alias("moneda"))
+             .agg(F.max_by("tc", "pos").alias("tc")))
+    last = archive.groupBy("feed").agg(F.max("fecha_iso").alias("last_date"))
+    series = Window.partitionBy("feed", "pais", "moneda").orderBy("rate_date")
+    spans = named.withColumn("next_date", F.lead("rate_date").over(series)).join(last, "feed")
+    until = F.coalesce(F.date_sub("next_date", 1), F.col("last_date"))
+    days = spans.withColumn("date", F.explode(F.sequence("rate_date", until)))
+    return days.select("feed", "date", "pais", "moneda", "tc", "rate_date",
+                       F.date_diff("date", "rate_date").alias("age_days"))
+
+
+def accounting_month_close(calendar: DataFrame) -> DataFrame:
+    """Month-end and average accounting rate of every currency over the rates in force.
+
+    ``final`` says that the feed's days reach the month's end, so that later publications
+    can't change the row.
+    """
+    month = F.trunc("date", "month").cast("date")
+    feed_end = calendar.groupBy("feed").agg(F.max("date").alias("feed_end"))
+    closed = (calendar.groupBy("feed", month.alias("month"), "pais", "moneda")
+              .agg(F.count("*").alias("n_days"), F.max_by(F.struct("tc", "rate_date"), "date").alias("close"),
+                   (F.sum("tc").cast("double") / F.count("*")).alias("avg_tc")))
+    series = Window.partitionBy("feed", "pais", "moneda").orderBy("month")
+    return closed.join(feed_end, "feed").select(
+        "feed", "month", "pais", "moneda", "n_days", F.col("close.tc").alias("close_tc"), "close.rate_date", "avg_tc",
+        F.lag("close.tc").over(series).alias("prev_close_tc"), (F.col("feed_end") >= F.last_day("month")).alias("final"))
+
+
+def accounting_restatements(raw: DataFrame) -> DataFrame:
+    """Rates that a republication of a date added, removed or changed.
+
+    Each good load is compared with the good load of its date before it, over typed rows as
+    the archive takes them. A load's rows meet those of the load before under the later
+    load's number: one shuffle, no join between loads. Dates with one load drop out first.
+    """
+    valid = _typed_accounting(raw).filter(F.col("reason").isNull())
+    order = Window.partitionBy("feed", "fecha_iso").orderBy("generated_utc", "load_id")
+    loads = (valid.groupBy("feed", "fecha_iso", "load_id").agg(F.max("generated_utc").alias("generated_utc"))
+             .select("feed", "fecha_iso", "load_id", F.lag("load_id").over(order).alias("before"),
+                     F.lead("load_id").over(order).alias("after"))
+             .filter("before is not null or after is not null"))
+    rows = valid.select("feed", "fecha_iso", "load_id", "pais", "moneda", "tc_value").join(loads, ["feed", "fecha_iso", "load_id"])
+    none = F.lit(None).cast(T.DecimalType(18, 6))
+    sides = F.array(
+        F.when(F.col("before").isNotNull(), F.struct(
+            F.col("load_id").alias("later"), F.col("before").alias("earlier"), none.alias("old_tc"), F.col("tc_value").alias("new_tc"))),
+        F.when(F.col("after").isNotNull(), F.struct(
+            F.col("after").alias("later"), F.col("load_id").alias("earlier"), F.col("tc_value").alias("old_tc"), none.alias("new_tc"))))
+    pairs = (rows.select("feed", "fecha_iso", "pais", "moneda", F.explode(F.array_compact(sides)).alias("s"))
+             .groupBy("feed", "fecha_iso", F.col("s.later").alias("load_id"), "pais", "moneda",
+                      F.col("s.earlier").alias("prev_load_id"))
+             .agg(F.max("s.old_tc").alias("old_tc"), F.max("s.new_tc").alias("new_tc")))
+    change = (F.when(F.col("old_tc").isNull(), "added").when(F.col("new_tc").isNull(), "removed")
+              .when(F.col("old_tc") != F.col("new_tc"), "changed"))
+    return (pairs.withColumn("change", change).filter(F.col("change").isNotNull())
+            .select("feed", "fecha_iso", "load_id", "pais", "moneda", "prev_load_id", "change", "old_tc", "new_tc"))
+
+
+def rates_outages(loads: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Unbroken spells of failed loads per feed, with the good loads around them.
+
+    A load without a valid row has failed. An outage is known by the number of good loads
+    before it, so its loads meet in one group.
+    """
+    order = Window.partitionBy("feed").orderBy("started_utc", "load_id")
+    good = outcomes.select("load_id").distinct().withColumn("good", F.lit(True))
+    seen = (loads.select("feed", "load_id", "started_utc", "error").join(good, "load_id", "left")
+            .withColumn("good_before", F.count("good").over(order)))
+    spell = seen.groupBy("feed", "good_before").agg(
+        F.min(F.when(F.col("good").isNull(), F.struct("started_utc", "load_id"))).alias("first"),
+        F.count_if(F.col("good").isNull()).alias("n_loads"),
+        F.max(F.when(F.col("good").isNull(), F.struct("started_utc", "load_id", "error"))).alias("last"),
+        F.max(F.when(F.col("good"), F.col("started_utc"))).alias("last_good_utc"))
+    spells = Window.partitionBy("feed").orderBy("good_before")
+    return (spell.withColumn("recovered_utc", F.lead("last_good_utc").over(spells)).filter("n_loads > 0")
+            .select("feed", F.col("first.load_id").alias("first_load_id"), F.col("first.started_utc").alias("failed_utc"),
+                    "n_loads", "last.error", "last_good_utc", "recovered_utc"))
+
+
 # ---------------------------------------------------------------- status
 
 def rates_run_status(loads: DataFrame, outcomes: DataFrame, accounting_archive_df: DataFrame,
@@ -263,7 +356,7 @@ def rates_run_status(loads: DataFrame, outcomes: DataFrame, accounting_archive_d
     acc_msg = F.concat(head, F.lit(" | filas="), n("filas"))
     avg_msg = F.concat(head, *[F.concat(F.lit(f" | {s}="), n(s)) for s in SECTIONS])
     ok_msg = F.when(F.col("kind") == AVERAGE, avg_msg).otherwise(acc_msg)
-    warn = F.concat(F.lit(STATUS_WARNING), F.coalesce(F.col("error"), F.lit("no valid rows")))
+    warn = F.concat(F.lit(STATUS_WARNING), F.coalesce(F.col("error"), F.lit(STATUS_NO_ROWS)))
     return status.select("feed", good.alias("ok"), F.when(good, ok_msg).otherwise(warn).alias("message"),
                          F.col("source_used").alias("source"), F.col("started_utc").alias("generated_utc"))
 

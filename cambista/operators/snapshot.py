@@ -216,9 +216,8 @@ def snapshot_document(quotes: DataFrame, run_time: dt.datetime | str, source: st
         .alias("errors"))
 
 
-# Closing note of the published snapshot document (value as published).
-DISCLAIMER = ("Data referencial obtenida mediante yfinance/Yahoo Finance. No usar como fuente oficial "
-              "de trading, contabilidad o reporting regulatorio.")
+# Closing note of the published snapshot document.
+DISCLAIMER = "Precios indicativos, sin valor oficial para operar, contabilizar ni informar a un supervisor."
 
 
 def snapshot_json(quotes: DataFrame, run_time: dt.datetime | str, source: str = PROVIDER,

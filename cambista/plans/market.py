@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambista.operators import bars as B
+from cambista.operators import market_analysis as MA
 from cambista.operators import replay as RP
 from cambista.operators import snapshot as S
 from cambista.session import cut_lineage, run_dir, use_utc
@@ -168,10 +169,24 @@ def snapshot_document(spark: SparkSession, base: str, as_of=None, out: str | Non
     return S.snapshot_document(quotes, run)
 
 
-def snapshot_replay(spark: SparkSession, base: str) -> DataFrame:
-    """The snapshot as of every scheduled 15-minute run over the span of the bars,
-    each run seeing only the fetches made by then."""
+def currency_comovement(spark: SparkSession, base: str) -> DataFrame:
+    """How closely each instrument's daily moves follow the local exchange rate."""
+    use_utc(spark)
+    return MA.currency_comovement(read_table(spark, base, "price_bars"), read_catalog(spark, base))
+
+
+def market_daily_report(spark: SparkSession, base: str) -> DataFrame:
+    """Risers, fallers, mean move, best and worst instrument per day and category."""
+    use_utc(spark)
+    return MA.market_daily_report(read_table(spark, base, "price_bars"), read_catalog(spark, base))
+
+
+def snapshot_replay(spark: SparkSession, base: str, dates: tuple[str, str] | None = None) -> DataFrame:
+    """The snapshot as of every scheduled 15-minute run, each run seeing only the fetches made by then.
+
+    ``dates`` are the first and last UTC date of the runs as ISO text, by default the span of the bars.
+    """
     use_utc(spark)
     bars = read_table(spark, base, "price_bars").select("symbol", "interval", "ts", "seq", "close", "fetched_at")
-    first, last = RP.replay_dates(bars)
+    first, last = map(dt.date.fromisoformat, dates) if dates else RP.replay_dates(bars)
     return RP.snapshot_replay(bars, read_catalog(spark, base), first, last)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cambista import schemas
+from cambista.functions import parse_rate
 from cambista.operators import documents as D
+from cambista.operators import market_analysis as MA
 from cambista.operators import rates as R
 from cambista.session import cut_lineage, run_dir, use_utc
 from cambista.sources.archive import CSV_OPTIONS, read_partitioned, write_partitioned
@@ -144,10 +146,13 @@ def average_ingest(spark: SparkSession, base: str, out: str | None = None) -> Da
     return _ingest(spark, raw, R.AVERAGE, bad, AVERAGE_ARCHIVE, AVERAGE_COLUMNS, out)
 
 
+def _good_loads(spark: SparkSession, base: str) -> DataFrame:
+    return R.load_outcomes(_raw(spark, base, "accounting_raw"), _raw(spark, base, "average_raw"), parse_rate)
+
+
 def rates_keep_last_good(spark: SparkSession, base: str) -> DataFrame:
     """The standing load per feed and date, and how many good loads it had."""
-    outcomes = R.load_outcomes(_raw(spark, base, "accounting_raw"), _raw(spark, base, "average_raw"))
-    return R.rates_keep_last_good(_raw(spark, base, "rate_loads"), outcomes)
+    return R.rates_keep_last_good(_raw(spark, base, "rate_loads"), _good_loads(spark, base))
 
 
 def accounting_order(spark: SparkSession, base: str) -> DataFrame:
@@ -178,6 +183,26 @@ def rates_currency_coverage(spark: SparkSession, base: str) -> DataFrame:
     return R.rates_currency_coverage(accounting_archive(spark, base))
 
 
+def accounting_rate_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """The accounting rate in force on every calendar day, for days without a publication too."""
+    return R.accounting_rate_calendar(accounting_archive(spark, base))
+
+
+def accounting_month_close(spark: SparkSession, base: str) -> DataFrame:
+    """Month-end and average accounting rate of every currency."""
+    return R.accounting_month_close(accounting_rate_calendar(spark, base))
+
+
+def accounting_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Rates that a republication of their date added, removed or changed."""
+    return R.accounting_restatements(_raw(spark, base, "accounting_raw"))
+
+
+def rates_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Unbroken spells of failed loads per feed, with their start and recovery."""
+    return R.rates_outages(_raw(spark, base, "rate_loads"), _good_loads(spark, base))
+
+
 def average_crossed_quotes(spark: SparkSession, base: str) -> DataFrame:
     """Archived quotes whose buy rate exceeds the sell rate."""
     return R.average_crossed_quotes(average_archive(spark, base))
@@ -188,6 +213,11 @@ def rates_fixing_series(spark: SparkSession, base: str) -> DataFrame:
     return R.rates_fixing_series(average_archive(spark, base))
 
 
+def fixing_market_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Each official fixing rate against the market's exchange rate of its day."""
+    return MA.fixing_market_gap(rates_fixing_series(spark, base), _raw(spark, base, "price_bars"))
+
+
 def _run_status(spark: SparkSession, base: str, kind: str, archive: DataFrame) -> DataFrame:
     """Outcome of the last load of each feed of one kind, from the archive that is being published."""
     loads = _raw(spark, base, "rate_loads").where(F.col("kind") == kind)

@@ -49,7 +49,7 @@ WITH acc AS (
 )
 SELECT l.feed, g.fecha_iso IS NOT NULL AS ok,
        CASE WHEN g.fecha_iso IS NULL
-                 THEN 'WARNING: No se pudo actualizar hoy. Se conserva data previa. Detalle: ' || coalesce(l.error, 'no valid rows')
+                 THEN 'WARNING: No se pudo actualizar hoy. Se conserva data previa. Detalle: ' || coalesce(l.error, 'No se parsearon filas de TC')
             WHEN l.kind = 'average'
                  THEN 'OK | source=' || l.source_used || ' | fecha=' || strftime(g.fecha_iso, '%d/%m/%Y')
                       || ' | oferta_demanda=' || coalesce(v.od, 0) || ' | mesa_bcr=' || coalesce(v.mb, 0)

@@ -84,14 +84,20 @@ def test_accounting_typing_and_reasons(spark):
         (1, "f", "05/01/2024", "D", "d", "", t, "primary"),
         (1, "f", "05/01/2024", "E", "e", "N.D.", t, "primary"),
         (1, "f", "05/01/2024", "F", "f", "8.1e-05", t, "primary"),
+        (1, "f", "05/01/2024", "G", "g", "1.23e-05", t, "primary"),
+        (1, "f", "05/01/2024", "H", "h", "100E-08", t, "primary"),
+        (1, "f", "05/01/2024", "I", "i", "1.5e3", t, "primary"),
+        (1, "f", "05/01/2024", "J", "j", "1e-30", t, "primary"),
         (2, "f", "31/02/2024", "A", "a", "3.5", t, "primary"),
         (3, "f", "2024-01-05", "A", "a", "3.5", t, "primary"),
     ])
     got = {(r.load_id, r.pais): (r.fecha_iso, r.tc, r.valid, r.reason)
            for r in R.accounting_normalize(raw).collect()}
     assert got[(1, "A")] == (dt.date(2024, 1, 5), Decimal("3.500000"), True, None)
-    for key in [(1, "B"), (1, "C"), (1, "D"), (1, "E"), (1, "F")]:
+    for key in [(1, "B"), (1, "C"), (1, "D"), (1, "E"), (1, "G"), (1, "J")]:
         assert got[key][2:] == (False, "bad_rate")
+    assert [got[1, c][1] for c in "FHI"] == [Decimal("0.000081"), Decimal("0.000001"), Decimal("1500.000000")]
+    assert {r.pais for r in R.accounting_archive(raw).collect()} == {"A"}  # the archive takes plain decimals only
     assert got[(2, "A")][2:] == (False, "bad_date") and got[(3, "A")][2:] == (False, "bad_date")
 
 
