@@ -15,12 +15,16 @@ from cambista.llm.html_text import extract_text
 from cambista.llm.packing import pack_documents
 from cambista.llm.pii import KINDS as PII_KINDS
 from cambista.llm.pii import personal_data
+from cambista.llm.prefix_trie import prefix_trie, shared_beginnings
 from cambista.llm.quality import quality_scores
+from cambista.llm.ranked_search import search
 from cambista.llm.secret_scan import KINDS as SECRET_KINDS
 from cambista.llm.secret_scan import secret_spans
 from cambista.llm.sharding import shard_documents
 from cambista.llm.simhash import near_duplicates
+from cambista.llm.token_files import byte_tokenizer, read_token_files, write_token_files
 from cambista.llm.url_filter import Rule, judge_urls
+from cambista.session import run_dir
 
 #: Hosts and paths that are accepted or refused whatever the character models say.
 URL_RULES = (
@@ -97,3 +101,20 @@ def document_groups(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document."""
     return quality_scores(table(spark, base, "documents"), table(spark, base, "labels"))
+
+
+def token_file_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents written to token files and read back: place, number and checksum of their ids."""
+    path = run_dir(spark, "token-files")
+    write_token_files(table(spark, base, "documents"), path, byte_tokenizer())
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def conversation_trie(spark: SparkSession, base: str) -> DataFrame:
+    """The prefix tree of all conversations, each begun like the first of its hundred."""
+    return prefix_trie(*shared_beginnings(table(spark, base, "conversations")))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search(table(spark, base, "documents"), table(spark, base, "benchmark"), 50)
