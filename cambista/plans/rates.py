@@ -17,7 +17,7 @@ from cambista.operators import documents as D
 from cambista.operators import market_analysis as MA
 from cambista.operators import rates as R
 from cambista.session import cut_lineage, run_dir, use_utc
-from cambista.sources.archive import CSV_OPTIONS, read_partitioned, write_partitioned
+from cambista.sources.archive import CSV_WRITE, read_partitioned, write_partitioned
 from cambista.sources.tables import path_exists, read_table
 
 ACCOUNTING_ARCHIVE = T.StructType([
@@ -253,7 +253,7 @@ def _latest_view(rows: DataFrame, out: str) -> None:
     # The latest view is a copy of each feed's newest date; it only ever moves forward
     # because it is recomputed from the whole archive.
     newest = R.rates_latest(rows, rows.columns)
-    newest.write.mode("overwrite").partitionBy("feed").options(**CSV_OPTIONS).csv(f"{out}/latest")
+    newest.write.mode("overwrite").partitionBy("feed").options(**CSV_WRITE).csv(f"{out}/latest")
 
 
 def accounting_publish(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

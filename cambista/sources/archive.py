@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text is carried byte for byte: Spark's CSV writer trims blanks unless told not to.
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "nullValue": "",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Text is carried byte for byte: blanks are kept, quotes double, and an empty string is
+# written as "" while a null leaves its field empty. A reader tells them apart if nothing
+# that can be written stands for null.
+_CSV_TEXT = {"header": "true", "encoding": "UTF-8", "escape": '"',
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE = _CSV_TEXT | {"nullValue": "", "emptyValue": '""'}
+CSV_READ = _CSV_TEXT | {"nullValue": "\ufdd0", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
@@ -34,7 +38,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: st
     writer = (df.hint("rebalance", *map(F.col, partition_by)).sortWithinPartitions(*partition_by).write
               .mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_by).format(fmt))
-    opts = dict(CSV_OPTIONS) if fmt == "csv" else {}
+    opts = dict(CSV_WRITE) if fmt == "csv" else {}
     if fmt == "json":
         opts["ignoreNullFields"] = "false"
         opts["encoding"] = "UTF-8"
@@ -46,5 +50,5 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt:
     """Read a partitioned archive with its full schema (partition columns included)."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+        reader = reader.options(**CSV_READ)
     return reader.load(path).select(*schema.fieldNames())
