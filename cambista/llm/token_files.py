@@ -23,12 +23,14 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,8 +39,9 @@ from cambista.llm.storage import staged
 MAGIC = b"TOKENIDS"
 BLOCK_IDS = 1 << 20
 BLOCKS_IN_FILE = 32
-CACHED_WORDS = 700_000
+CACHED_WORDS = 800_000
 LONGEST_CACHED = 32
+TEXT_AT_ONCE = 1 << 22
 
 # How the tokenizer cuts texts into words, in general and, faster, for texts of Latin-1 characters.
 _WORDS = r"'(?:[stmd]|re|ve|ll)| ?{L}+| ?{N}+| ?{O}+|\s+(?!\S)|\s+"
@@ -48,44 +51,70 @@ IS_LATIN = re.compile("[\x00-\x1b\x20-\xff]*")
 
 #: Which of its four bytes each of a control byte's four ranks uses.
 USED = np.arange(4) <= (np.arange(256)[:, None, None] >> np.arange(0, 8, 2)[:, None] & 3)
+#: How many data bytes they take together.
+BYTES = USED.sum(axis=(1, 2))
 
 
 class _Words(dict):
-    """Ids of words as bytes, filled as they are asked for."""
+    """Ids of words as bytes, filled as they are asked for. The empty word ends a document.
 
-    def __init__(self, path: str) -> None:
+    Words that a full cache gives up are kept until it is full again, so frequent ones stay.
+    """
+
+    def __init__(self, path: str, end_id: int) -> None:
         import regex
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
+        tokenizer.model._resize_cache(0)  # words are kept here, and a second cache only costs time
         self.encode, self.word = tokenizer.encode, tokenizer.model.tokenize
-        self.kind = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.kind = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.end, self.before = array(self.kind, [end_id]).tobytes(), {}
         self.any = regex.compile(_WORDS.format(L=r"\p{L}", N=r"\p{N}", O=r"[^\s\p{L}\p{N}]"))
         in_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.letters = {i: in_bytes(chr(i))[0][0] for i in range(256)}
 
     def __missing__(self, word: str) -> bytes:
-        if IS_LATIN.fullmatch(word):
-            ids = [t.id for t in self.word(word.translate(self.letters))]
-        else:
-            ids = self.encode(word, add_special_tokens=False).ids
-        out = np.array(ids, self.kind).tobytes()
+        if not word:
+            return self.end
+        if (out := self.before.get(word)) is None:
+            if IS_LATIN.fullmatch(word):
+                ids = [t.id for t in self.word(word.translate(self.letters))]
+            else:
+                ids = self.encode(word, add_special_tokens=False).ids
+            out = array(self.kind, ids).tobytes()
         if len(word) <= LONGEST_CACHED:
             self[word] = out
         return out
 
-    def of(self, text: str) -> bytes:
-        if len(self) > CACHED_WORDS:
+    def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each text with its end, and the ids of all of them.
+
+        Each distinct word is looked up once; numpy then lays out its ids wherever it stands.
+        """
+        if 2 * len(self) > CACHED_WORDS:
+            self.before = self.copy()
             self.clear()
-        words = LATIN.findall(text) if IS_LATIN.fullmatch(text) else self.any.findall(text)
-        return b"".join(map(self.__getitem__, words))
+        words, ends = [], []
+        for text in texts:
+            if text:
+                words += LATIN.findall(text) if IS_LATIN.fullmatch(text) else self.any.findall(text)
+            words.append("")
+            ends.append(len(words))
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        found = [self[w] for w in coded.dictionary.to_pylist()]
+        ids, at = np.frombuffer(b"".join(found), self.kind), coded.indices.to_numpy()
+        sizes = np.array([len(x) for x in found]) // len(self.end)
+        starts, n = (np.cumsum(sizes) - sizes)[at], sizes[at]
+        after = np.cumsum(n)
+        return np.diff(after[np.array(ends) - 1], prepend=0), ids[np.repeat(starts - after + n, n) + np.arange(after[-1])]
 
 
 @cache
-def _words(path: str) -> _Words:
-    return _Words(path)
+def _words(path: str, end_id: int) -> _Words:
+    return _Words(path, end_id)
 
 
 def pack_ranks(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,16 +137,22 @@ def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends.astype("<i8")), pa.py_buffer(data)]).cast(pa.binary())
 
 
+def _slices(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """A batch in pieces of about ``most`` by the sizes of its rows, so that working on one takes little memory."""
+    piece = np.cumsum(sizes.to_numpy(zero_copy_only=False)) // most
+    starts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist()] if len(piece) else []
+    return (batch.slice(a, b - a) for a, b in zip(starts, [*starts[1:], len(piece)]))
+
+
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """``doc_id``, the number of ids with the end id, and all ids as 16-bit integers (32-bit for large vocabularies)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words(tokenizer)
-        end = np.array([end_id], words.kind).tobytes()
+        words = _words(tokenizer, end_id)
         for batch in batches:
-            ids = [words.of(text.as_py() or "") + end for text in batch.column(1)]
-            n = pa.array([len(x) // len(end) for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), n, pa.array(ids, pa.binary())], ["doc_id", "n", "ids"])
+            for part in _slices(batch, pc.fill_null(pc.utf8_length(batch.column(1)), 0), TEXT_AT_ONCE):
+                n, ids = words.of(part.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n), _binary(ids.view("u1"), n * len(words.end))], ["doc_id", "n", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, ids binary")
 
@@ -159,31 +194,44 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     A document is shuffled once, as coded bytes. Every task writes its range of documents
     block by block, so neither a long document nor a long range has to fit beside others.
     """
+    spark = docs.sparkSession
     tokens = staged(token_ids(docs, tokenizer, end_id), "token-ids")
     rank_ids(tokens).coalesce(1).write.mode("overwrite").parquet(f"{path}/ranks")
-    ranked = docs.sparkSession.read.parquet(f"{path}/ranks").select("rank", "id").toPandas()
+    ranked = spark.read.parquet(f"{path}/ranks").select("rank", "id").toPandas()
     rank_of = np.zeros(int(ranked["id"].max()) + 1 if len(ranked) else 1, "<u4")
     rank_of[ranked["id"]] = ranked["rank"]
 
+    # Ranges of documents, one a task. Equal ids on a border are spread over the ranges there by their content.
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / n_parts for i in range(1, n_parts)] or [1.0]
+    borders = np.array(tokens.agg(F.percentile_approx("doc_id", shares, 10 * n_parts)).first()[0] or [0] * len(shares), "i8")
+
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, ids = _ids_of(batch)
-            room = -n % 4 + n  # every document begins with a control byte of its own
-            at = np.repeat(np.cumsum(room) - room - np.cumsum(n) + n, n) + np.arange(len(ids))
-            ranks = np.zeros(room.sum(), "<u4")
-            ranks[at] = rank_of[ids]
-            control, data = pack_ranks(ranks)
-            lengths = USED[control].sum(axis=(1, 2))
-            first = np.cumsum(room // 4) - room // 4
-            sizes = np.add.reduceat(lengths, first) if len(n) else n
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n"), _binary(control, room // 4), _binary(data, sizes)],
-                                             ["doc_id", "n", "control", "data"])
+            yield from map(coded_slice, _slices(batch, batch.column("n"), BLOCK_IDS))
+
+    def coded_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
+        n, ids = _ids_of(batch)
+        room = -n % 4 + n  # every document begins with a control byte of its own
+        at = np.repeat(np.cumsum(room) - room - np.cumsum(n) + n, n) + np.arange(len(ids))
+        ranks = np.zeros(room.sum(), "<u4")
+        ranks[at] = rank_of[ids]
+        control, data = pack_ranks(ranks)
+        first = np.cumsum(room // 4) - room // 4
+        sizes = np.add.reduceat(BYTES[control], first)
+        doc_ids = batch.column("doc_id").fill_null(np.iinfo("i8").min).to_numpy()
+        low, high = np.searchsorted(borders, doc_ids), np.searchsorted(borders, doc_ids, "right")
+        contents = [zlib.crc32(x.as_buffer()) for x in batch.column("ids")]
+        parts = np.minimum(low + ((high - low + 1) * np.array(contents) >> 32), n_parts - 1)
+        columns = [pa.array(parts.astype("i4")), batch.column("doc_id"), batch.column("n"), pa.array(contents, pa.int64()),
+                   _binary(control, room // 4), _binary(data, sizes)]
+        return pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "n", "content", "control", "data"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, held, rows = TaskContext.get().partitionId(), 0, 0, []
+        before, held, rows = 0, 0, []
 
         def block() -> pa.RecordBatch:
-            ids, n, control, data = zip(*rows)
+            (part, *_), ids, n, control, data = zip(*rows)
             control, data = b"".join(control), b"".join(data)
             numbers = [part, before, len(ids), held, len(control), len(data), *(i or 0 for i in ids), *n]
             out = MAGIC + np.array(numbers, "<i8").tobytes() + bytes(i is not None for i in ids) + control + data
@@ -192,20 +240,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 rows.append(row)
-                held += row[1]
+                held += row[2]
                 if held >= BLOCK_IDS:
                     yield block()
                     before, held, rows = before + held, 0, []
         if rows:
             yield block()
 
-    coded = tokens.mapInArrow(code, "doc_id long, n long, control binary, data binary")
-    content = F.xxhash64("control", "data")
-    ordered = coded.repartitionByRange("doc_id", content).sortWithinPartitions("doc_id", content, "data")
+    coded = tokens.mapInArrow(code, "part int, doc_id long, n long, content long, control binary, data binary")
+    ordered = coded.repartitionById(n_parts, F.col("part")).sortWithinPartitions("doc_id", "content", "data").drop("content")
     # The text writer copies bytes as they are, to any file system, and only whole tasks count.
     (ordered.mapInArrow(blocks, "block binary").select(F.col("block").cast("string")).write.mode("overwrite")
      .option("maxRecordsPerFile", BLOCKS_IN_FILE).option("compression", "none").text(f"{path}/blocks"))
-    parts = _files(docs.sparkSession, path).mapInArrow(_ends, "part long, n long").groupBy("part").agg(F.max("n").alias("n"))
+    parts = _files(spark, path).mapInArrow(_ends, "part long, n long").groupBy("part").agg(F.max("n").alias("n"))
     # One row per part, so per task of the write.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")).write.mode("overwrite").parquet(f"{path}/parts")
