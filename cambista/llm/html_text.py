@@ -14,9 +14,10 @@ is counted by itself, so that pages without such elements are understood too.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from html.parser import HTMLParser
 from math import exp, log
 
@@ -76,6 +77,7 @@ class Tree(HTMLParser):
         self.nodes = [Node("#page", -1, "", False)]
         self.texts: list[tuple[int, str]] = []
         self.open = [0]
+        self.places: dict[str, list[int]] = {}  # where in ``open`` each kind of element stands
         self.unseen = 0
         self.feed(html)
         self.close()
@@ -86,39 +88,43 @@ class Tree(HTMLParser):
 
     def _shut(self, at: int) -> None:
         for i in self.open[at:]:
-            self.unseen -= self.nodes[i].tag in UNSEEN
+            tag = self.nodes[i].tag
+            self.places[tag].pop()
+            self.unseen -= tag in UNSEEN
         del self.open[at:]
 
+    def _last(self, tags: Iterable[str]) -> int:
+        """Where the innermost open element of these kinds stands, 0 if none is open."""
+        return max((places[-1] for t in tags if (places := self.places.get(t))), default=0)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.handle_data("\n")
             return
-        tags = [self.nodes[i].tag for i in self.open[-40:]]
-        base = len(self.open) - len(tags)
-        if tag in ENDS_PARAGRAPH and "p" in tags:
-            self._shut(base + max(i for i, t in enumerate(tags) if t == "p"))
+        if tag in ENDS_PARAGRAPH:
+            if at := self._last(("p",)):
+                self._shut(at)
         elif tag in SIBLINGS:
             same, holders = SIBLINGS[tag]
-            for i in range(len(tags) - 1, -1, -1):
-                if tags[i] in holders:
-                    break
-                if tags[i] in same:
-                    self._shut(base + i)
-                    break
+            if (at := self._last(same)) > self._last(holders):
+                self._shut(at)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         parent = self.open[-1]
         self.nodes.append(Node(tag, parent, names, self.nodes[parent].around))
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append(len(self.nodes) - 1)
         self.unseen += tag in UNSEEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """``<svg/>`` and what stands inside of drawings is empty; ``<div/>`` is an opening tag in HTML."""
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and (tag in UNSEEN or self._last(("svg", "math"))):
+            self._shut(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.nodes[self.open[i]].tag == tag:
-                return self._shut(i)
+        if at := self._last((tag,)):
+            self._shut(at)
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
@@ -134,19 +140,40 @@ def marked(tree: Tree) -> list[bool] | None:
     return labels if any(labels) else None
 
 
+def outlined(tree: Tree) -> list[bool]:
+    """Labels of a page without such marks: parts that are mostly prose, unless they surround articles."""
+    prose = [0] * len(tree.nodes)
+    for i in range(len(prose) - 1, 0, -1):
+        node = tree.nodes[i]
+        if not node.around:
+            prose[i] = max(prose[i], node.length if node.kind == "prose" else 0)
+            prose[node.parent] += prose[i]
+    labels = [False]
+    for node, length in zip(tree.nodes[1:], prose[1:]):
+        labels.append(not node.around and (labels[node.parent] or 2 * length > node.length))
+    return labels
+
+
+def counted(tree: Tree, labels: list[bool]) -> Counter:
+    """What a labelled page teaches: how often each sign, and each step from parent to child, stands for content."""
+    counts = Counter()
+    for node, label in zip(tree.nodes[1:], labels[1:]):
+        counts["step", labels[node.parent], node.around, label] += 1
+        # Parts of a menu or notice look like lists and prose anywhere; where it stands has decided.
+        inner = tree.nodes[node.parent].around
+        counts["all", "", "", label] += not inner
+        counts.update(("sign", *s, label) for s in node.signs() if not inner or s[0] == "links")
+    return counts
+
+
 class Potentials:
     """Smoothed log-odds of the signs, and log-probabilities of a child given its parent
     and whether the child lies in a part that surrounds articles."""
 
-    def __init__(self, pages: Iterable[tuple[Tree, list[bool]]] = ()) -> None:
-        signs, steps, total = Counter(), Counter(), Counter()
-        for tree, labels in pages:
-            for node, label in zip(tree.nodes[1:], labels[1:]):
-                steps[labels[node.parent], node.around, label] += 1
-                # Parts of a menu or notice look like lists and prose anywhere; where it stands has decided.
-                inner = tree.nodes[node.parent].around
-                total[label] += not inner
-                signs.update((s, label) for s in node.signs() if not inner or s[0] == "links")
+    def __init__(self, counts: Counter) -> None:
+        total = {label: counts["all", "", "", label] for label in (False, True)}
+        signs = Counter({((name, value), label): n for (what, name, value, label), n in counts.items() if what == "sign"})
+        steps = Counter({key[1:]: n for key, n in counts.items() if key[0] == "step"})
         odds = {s: log((signs[s, True] + 1) / (total[True] + 8)) - log((signs[s, False] + 1) / (total[False] + 8))
                 for s in {s for s, _ in signs}}
         self.signs = {s: max(-LIMIT, min(LIMIT, v)) for s, v in odds.items()}
@@ -206,23 +233,40 @@ def main_text(html: str | None, potentials: Potentials) -> str:
     return " ".join("".join(out).split())
 
 
+def _learned(pages: DataFrame, label: Callable[[Tree], list[bool] | None], most: int) -> Counter:
+    """Counts over at most ``most`` different pages, chosen by a hash of their text. Only counts leave the tasks."""
+    hashed = pages.where("html is not null").select("html", F.xxhash64("html").alias("hash"))
+    chosen = [r["hash"] for r in hashed.select("hash").distinct().orderBy("hash").limit(most).collect()]
+    if not chosen:
+        return Counter()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for batch in batches:
+            for html in batch.column(0):
+                tree = Tree(html.as_py())
+                counts.update(counted(tree, labels) if (labels := label(tree)) else {})
+        yield pa.RecordBatch.from_arrays([pa.array(list(map(json.dumps, counts)), pa.string()), pa.array(list(counts.values()), pa.int64())], ["key", "n"])
+
+    sample = hashed.where(F.col("hash") <= chosen[-1]).groupBy("hash").agg(F.min("html").alias("html")).select("html")
+    rows = sample.mapInArrow(run, "key string, n long").groupBy("key").agg(F.sum("n").alias("n")).collect()
+    return Counter({tuple(json.loads(r["key"])): r["n"] for r in rows})
+
+
 def extract_text(pages: DataFrame, labelled: DataFrame | None = None, training_pages: int = TRAINING_PAGES) -> DataFrame:
     """Return ``(page_id, url, text)``, one row per input row.
 
     Input: ``page_id``, ``url`` and ``html``; other columns are ignored whatever their
     names. The model learns from at most ``training_pages`` of ``labelled`` (by default
-    ``pages``) that mark up their article, chosen by a hash of their text.
+    ``pages``) that mark up their article; if none does, from pages whose articles are
+    taken to be the parts that are mostly prose.
 
     Null and empty pages, and pages without main text, give an empty text. Repeated rows
-    stay repeated. Without a page to learn from, every sign is worth nothing and texts
-    are empty.
+    stay repeated.
     """
-    marked_up = (labelled if labelled is not None else pages).where("html rlike '(?i)<(article|main)[ >]'").select("html", F.xxhash64("html").alias("hash"))
-    # Hashes are chosen first, so that no task sends more than the chosen pages to the driver.
-    chosen = [r["hash"] for r in marked_up.select("hash").distinct().orderBy("hash").limit(training_pages).collect()]
-    sample = marked_up.where(F.col("hash") <= chosen[-1]).groupBy("hash").agg(F.min("html").alias("html")).collect() if chosen else []
-    trees = (Tree(row["html"]) for row in sample)
-    potentials = Potentials((tree, labels) for tree in trees if (labels := marked(tree)))
+    source = labelled if labelled is not None else pages
+    potentials = Potentials(_learned(source.where("html rlike '(?i)<(article|main)[ >]'"), marked, training_pages)
+                            or _learned(source, outlined, training_pages))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,8 +1,8 @@
 """Secrets in texts: fixed formats, and random-looking strings found by their entropy.
 
-A candidate string is judged by the Shannon entropy of sliding windows, over the
-characters of its dominating class (hexadecimal, or letters with digits). A window's
-entropy follows from its character counts, which change by two characters per step.
+A candidate string is judged by the Shannon entropy of sliding windows. The limit depends
+on the characters that it is made of: sixteen different ones can't reach what sixty can. A
+window's entropy follows from its character counts, which change by two characters per step.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ _HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _PLAIN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _JOINTS = re.compile(r"[+/_=-]+")
+_HEX, _SINGLE = re.compile("[0-9a-f]+|[0-9A-F]+"), re.compile("[0-9a-z]+|[0-9A-Z]+")
 WINDOW = 20
-#: Bits per character that the best window must reach, by class.
-LIMITS = {"hex": 3.0, "mixed": 3.7}
+#: Bits per character that the best window must reach, by the characters of the string: hexadecimal
+#: digits, letters of one case with digits, and all others. One random string in a hundred stays below.
+LIMITS = {"hex": 2.9, "single": 3.35, "mixed": 3.6}
 #: Strings that look random and are public: digests of nothing, placeholders, identifiers by format.
 ALLOWED = (
     re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
@@ -71,7 +73,7 @@ def looks_random(text: str) -> bool:
         text = text[m.end():]
     if not text or _worded(text) or any(p.fullmatch(text) for p in ALLOWED):
         return False
-    kind = "hex" if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text) else "mixed"
+    kind = "hex" if _HEX.fullmatch(text) else "single" if _SINGLE.fullmatch(text) else "mixed"
     return window_entropy(text) >= LIMITS[kind] * log2(min(len(text), WINDOW)) / log2(WINDOW)
 
 

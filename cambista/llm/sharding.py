@@ -4,8 +4,10 @@ Balanced label propagation: every document starts in a shard given by a hash. In
 round, the shards of a document's neighbours vote, and documents move to where most of
 their neighbours are, as far as the quota of that shard leaves room. Linked documents are
 given by keys that they share, so a group of any size is counted per shard instead of
-expanded into pairs. After the last round, shards above the mean pass on documents, those
-without neighbours first, to shards below it. Only sums per shard reach the driver.
+expanded into pairs; a document may have many keys and follows the strongest. Quotas count
+linked documents only, as all others can make room: after the last round, shards above the
+mean pass on documents, those without neighbours first, to shards below it. Only sums per
+shard reach the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cambista.llm.storage import staged
 
-ROUNDS = 4
+ROUNDS = 12  # at most; it ends when nothing moves any more
 RUN_ROWS = 20_000  # rows that are put in order together
 
 
@@ -52,24 +54,30 @@ def _lookup(values: list[float], at: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), at + 1)
 
 
-def _propagate(rows: DataFrame, shards: int, step: int) -> DataFrame:
-    """One round of moves towards the shard that most documents of a key are in, within quotas."""
-    votes = (rows.where("linked").groupBy("key", "shard").agg(F.count("*").alias("n"))
-             .groupBy("key").agg(F.max(F.struct("n", F.xxhash64("key", "shard").alias("tie"), "shard")).alias("most"))
-             .select("key", F.col("most.shard").alias("target")))
-    moves = staged(rows.where("linked").join(votes, "key").where("shard != target").select("row", "size", "shard", "target"), "moves")
-    sums = moves.groupBy("shard", "target").agg(F.sum("size").alias("size")).collect()
-    loads = _loads(rows, shards)
-    mean = sum(loads) / shards
+def _propagate(edges: DataFrame, placed: DataFrame, shards: int, mean: float, step: int) -> DataFrame | None:
+    """One round of moves of linked documents towards the shard that most documents of a key are in.
+
+    ``edges(row, key)`` links documents, ``placed(row, size, shard)`` says where they are.
+    Returns where they are afterwards, or None if nothing moved.
+    """
+    # Votes are stored, so that both sides of the next join are plain shuffles, which can be split.
+    votes = staged(edges.join(placed, "row").groupBy("key", "shard").agg(F.count("*").alias("n"))
+                   .groupBy("key").agg(F.max(F.struct("n", F.xxhash64("key", "shard", F.lit(step)).alias("tie"), "shard")).alias("most"))
+                   .select("key", "most.n", F.col("most.shard").alias("target")), "votes")
+    wishes = edges.join(votes, "key").groupBy("row").agg(F.max(F.struct("n", "key", "target")).alias("w")).select("row", "w.key", "w.target")
+    moves = staged(placed.join(wishes, "row").where("shard != target"), "moves")
     coming, going = [0] * shards, [0] * shards
-    for r in sums:
+    for r in moves.groupBy("shard", "target").agg(F.sum("size").alias("size")).collect():
         coming[r["target"]] += r["size"]
         going[r["shard"]] += r["size"]
+    if not any(coming):
+        return None
     # Half of what leaves a shard may be counted on, since its own moves can be refused.
-    shares = [max(0.0, min(1.0, (mean - load + out / 2) / max(1, new))) for load, out, new in zip(loads, going, coming)]
-    draw = F.pmod(F.xxhash64("row", F.lit(step)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    shares = [max(0.0, min(1.0, (mean - load + out / 2) / max(1, new))) for load, out, new in zip(_loads(placed, shards), going, coming)]
+    # Documents of a key are accepted or refused together.
+    draw = F.pmod(F.xxhash64("key", F.lit(step)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     accepted = moves.where(draw < _lookup(shares, F.col("target"))).select("row", "target")
-    return staged(rows.join(accepted, "row", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target"), "shards")
+    return staged(placed.join(accepted, "row", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target"), "shards")
 
 
 def _even_out(rows: DataFrame, shards: int, runs: int) -> DataFrame:
@@ -95,26 +103,39 @@ def shard_documents(docs: DataFrame, shards: int = 16, links: DataFrame | None =
     """Return ``(doc_id, size, text_crc32, shard, slot)``, one row per input row.
 
     Input: ``doc_id`` and ``text``; other columns are ignored whatever their names.
-    ``links(doc_id, key)`` names one shared key per linked document; by default documents
-    of equal text are linked. ``size`` is the text's UTF-8 bytes plus one. Shard sizes
-    differ by about one document. ``slot`` numbers the documents of a shard from zero.
+    Documents of equal text are linked, and so are those that share a key in
+    ``links(doc_id, key)``, which may name any number of keys per document. ``size`` is the
+    text's UTF-8 bytes plus one. Shard sizes differ by about one document. ``slot`` numbers
+    the documents of a shard from zero. Keys whose documents don't fit into one shard link
+    nothing, as they have to be split anyway.
 
     A null text has size one and counts as empty. Repeated rows are documents of their
     own, linked to each other; a row without ``doc_id`` is placed like any other. An
     empty table gives an empty table.
     """
-    rows = document_rows(docs)
+    rows = staged(document_rows(docs).withColumn("row", F.monotonically_increasing_id()), "documents")
+    count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    runs, mean = max(1, count // (RUN_ROWS * shards)), total / shards
+    keys = rows.select("row", "size", "key")
     if links is not None:
-        keys = links.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(F.xxhash64("key")).alias("linked_key"))
-        rows = rows.join(keys, "doc_id", "left").withColumn("key", F.coalesce("linked_key", "key")).drop("linked_key")
-    rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "documents")
-    runs = max(1, rows.count() // (RUN_ROWS * shards))
-    groups = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.lit(True).alias("linked"))
-    rows = rows.join(groups, "key", "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
-    rows = staged(rows.withColumn("last", (~F.col("linked")).cast("int")).withColumn(
-        "shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")), "shards")
+        named = links.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.lit("link"), "key").alias("key")).where("key is not null")
+        keys = keys.union(rows.drop("key").join(named, "doc_id").select("row", "size", "key")).distinct()
+    groups = staged(keys.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("all")).where((F.col("n") > 1) & (F.col("all") <= mean))
+                    .select("key"), "groups")
+    edges = staged(keys.join(groups, "key"), "edges")
+    at_first = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")
+    placed = staged(edges.select("row", "size", at_first).distinct(), "shards")
+    edges = edges.select("row", "key")
+    # Equal votes are drawn anew each round; where documents have several keys, that can end a quiet round or two.
+    quiet, patience = 0, 1 if links is None else 4
     for step in range(rounds):
-        rows = _propagate(rows, shards, step)
+        moved = _propagate(edges, placed, shards, mean, step)
+        quiet, placed = (quiet + 1, placed) if moved is None else (0, moved)
+        if quiet == patience:
+            break
+    linked = placed.select("row", F.col("shard").alias("chosen"))
+    rows = staged(rows.drop("key").join(linked, "row", "left").withColumn("last", F.col("chosen").isNull().cast("int"))
+                  .select("row", "doc_id", "size", "text_crc32", "last", F.coalesce("chosen", at_first).alias("shard")), "shards")
     rows = staged(_even_out(rows, shards, runs), "even").withColumn("part", F.lit(0))
     slots = _running(rows, ["shard"], ["part", "row"], F.lit(1), "slot", runs)
     return slots.select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long"))
