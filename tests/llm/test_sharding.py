@@ -7,11 +7,11 @@ from collections import defaultdict
 from cambista.llm.sharding import shard_documents
 
 
-def _shards(spark, texts, shards, links=None):
+def _shards(spark, texts, shards, links=None, rounds=12):
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
     if links is not None:
         links = spark.createDataFrame(links, "doc_id long, key string")
-    rows = shard_documents(docs, shards, links).collect()
+    rows = shard_documents(docs, shards, links, rounds).collect()
     sizes = defaultdict(int)
     for r in rows:
         sizes[r.shard] += r.size
@@ -34,11 +34,11 @@ def test_a_document_keeps_all_its_links(spark):
     # Documents 0 and 1 share one key, 1 and 2 another, and so on: chains of five.
     texts = [(i, f"{i:04} some words") for i in range(1000)]
     links = [(i + side, f"k{i}") for i in range(200) if i % 5 != 4 for side in (0, 1)] + [(None, "k1"), (3, None)]
-    homes = _shards(spark, texts, 4, links)
+    homes = _shards(spark, texts, 4, links, 6)
     together = [len(homes[i] | homes[i + 1]) == 1 for i in range(200) if i % 5 != 4]
     assert sum(together) > 0.5 * len(together)  # by chance, a quarter
     hubs = [(i + member, f"{name}{i}") for i in range(0, 200, 4) for name, members in (("a", (0, 1, 2)), ("b", (0, 3))) for member in members]
-    homes = _shards(spark, texts, 4, hubs)
+    homes = _shards(spark, texts, 4, hubs, 6)
     whole = [len(set().union(*(homes[i + m] for m in range(4)))) == 1 for i in range(0, 200, 4)]
     assert sum(whole) > 0.7 * len(whole)  # by chance, one in 64; with one key per document, one in 4
 
