@@ -30,9 +30,11 @@ def currency_comovement(bars: DataFrame, catalog: DataFrame, reference: str = EX
               .filter("before != 0 and base_before != 0")
               .select("symbol", (F.col("close") / F.col("before") - 1).alias("x"), (F.col("base") / F.col("base_before") - 1).alias("y")))
     moves = lambda c: F.min(c) != F.max(c)
+    together = F.covar_pop("x", "y")
     stats = paired.groupBy("symbol").agg(
-        F.count("*").alias("n"), F.when(moves("x") & moves("y"), F.corr("x", "y")).alias("correlation"),
-        F.when(moves("y"), F.covar_pop("x", "y") / F.var_pop("y")).alias("beta"))
+        F.count("*").alias("n"),
+        F.when(moves("x") & moves("y"), F.try_divide(together, F.stddev_pop("x") * F.stddev_pop("y"))).alias("correlation"),
+        F.when(moves("y"), F.try_divide(together, F.var_pop("y"))).alias("beta"))
     return others.join(stats, "symbol", "left").select(
         "symbol", F.coalesce("n", F.lit(0)).alias("n"), "correlation", "beta")
 

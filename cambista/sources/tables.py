@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cambista import schemas
+from cambista.sources.archive import CSV_READ
 
 
 def table_path(base: str, name: str) -> str:
@@ -48,6 +49,5 @@ def history_scan(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     if fmt == "csv":
-        return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
-                .option("mode", "FAILFAST").csv(path).select(*schema.fieldNames()))
+        return spark.read.schema(schema).options(**CSV_READ).csv(path).select(*schema.fieldNames())
     return spark.read.schema(schema).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cambista import schemas
 from cambista.operators import backfill as B
 from cambista.plans import market, rates
-from cambista.sources.archive import write_partitioned
+from cambista.sources.archive import read_partitioned, write_partitioned
 
 
 def test_snapshot_document_is_written(spark, sf001, tmp_path):
@@ -70,3 +70,11 @@ def test_an_older_load_does_not_replace_a_newer_one(spark, tmp_path):
     assert load(1, 20, "2.5") == [("P", "2.500000")]
     assert load(2, 19, "9") == [("P", "2.500000")]
     assert load(3, 21, "3") == [("P", "3.000000")]
+
+
+def test_any_text_survives_csv_files(spark, tmp_path):
+    texts = ["", None, " ", " a ", 'q"q', '"', '""', "\\", 'a\\"b', "a\nb", "a\r\nb", "\n", ",", "#c", "null", "ñ\u00a0", "\r", '"x",y']
+    rows = spark.createDataFrame([(i, t, 1.5 if i % 2 else None, "d") for i, t in enumerate(texts)], "i int, t string, x double, p string")
+    write_partitioned(rows, str(tmp_path / "csv"), ["p"], fmt="csv")
+    back = read_partitioned(spark, str(tmp_path / "csv"), rows.schema, fmt="csv")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
