@@ -11,6 +11,9 @@ of sign bits meet in one cell. There are enough bands, over several rotations, f
 at the threshold to meet with the documented chance; closer pairs meet far more surely.
 Cells hold a bounded number of vectors on average; larger ones are split into blocks that
 are compared two by two. A pair counts only in the first band in which it agrees.
+
+Equal vectors are one row with a count from the start, so a vector that fills half the
+table is compared once.
 """
 
 from __future__ import annotations
@@ -97,17 +100,26 @@ def embedding_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     rows = staged(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.monotonically_increasing_id().alias("row")), "vectors")
     top = F.array_max(F.transform("embedding", F.abs))
     whole = rows.where(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (top > 0))
-    units = whole.select("row", F.size("embedding").alias("size"), "embedding")
+    # Classes of equal vectors, told apart by 128 bits; -0.0 is 0.0. The first row stands for its class.
+    same = F.transform("embedding", lambda x: x + F.lit(0.0))
+    members = staged(whole.select("row", F.xxhash64(F.lit(1), same).alias("ha"), F.xxhash64(F.lit(2), same).alias("hb")), "members")
+    classes = staged(members.groupBy("ha", "hb").agg(F.min("row").alias("first"), F.count("*").alias("n")), "classes")
+    units = staged(whole.join(classes.select(F.col("first").alias("row"), "n"), "row").select("row", "n", F.size("embedding").alias("size"), "embedding"), "units")
     sizes = units.groupBy("size").count().collect()
     found = None
     for size, count in sizes:
-        part = _linked(units.where(F.col("size") == size).select("row", "embedding"), size, count, threshold)
+        part = _linked(units.where(F.col("size") == size).select("row", "embedding", "n"), size, count, threshold)
         found = part if found is None else found.union(part)
     if found is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
     found = staged(found, "embedding-links")
-    counts = found.groupBy("row").agg(F.sum("links").alias("links"))
-    joined = components(found.select(F.col("row").alias("a"), F.col("root").alias("b")))
+    repeated = members.join(classes.where("n > 1"), ["ha", "hb"])
+    own = classes.select(F.col("first").alias("row"), (F.col("n") - 1).alias("links")).where("links > 0")
+    first = found.select("row", "links").union(own).groupBy("row").agg(F.sum("links").alias("links"))
+    # A class's links are those of all its rows.
+    copies = repeated.where("row != first").select("row", "first")
+    counts = staged(first.union(copies.join(first.withColumnRenamed("row", "first"), "first").select("row", "links")), "counts")
+    joined = components(found.select(F.col("row").alias("a"), F.col("root").alias("b")).union(copies))
     rows = (rows.select("vec_id", "row").join(counts, "row", "left")
             .join(joined.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row")))
     rows = staged(rows, "linked-vectors")
@@ -117,7 +129,10 @@ def embedding_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 
 def _linked(vectors: DataFrame, size: int, count: int, threshold: float) -> DataFrame:
-    """``(row, links, root)``: links counted in one pair of blocks, and a linked row that joins the component."""
+    """``(row, links, root)``: links counted in one pair of blocks, and a linked row that joins the component.
+
+    ``vectors`` are different from each other, and each stands for ``n`` rows.
+    """
     bits, bands = bands_for(count, threshold)
     bits = min(bits, size)
     turns = rotations(size, 1 + (bands - 1) // max(1, size // bits))
@@ -130,22 +145,23 @@ def _linked(vectors: DataFrame, size: int, count: int, threshold: float) -> Data
             found = bands_of(units, turns, bits, bands)
             cells = pa.ListArray.from_arrays(np.arange(0, found.size + 1, max(1, bands), dtype=np.int32), pa.array((found + (np.arange(bands) << bits)).ravel()))
             spelled = pa.ListArray.from_arrays(np.arange(0, units.size + 1, size, dtype=np.int32), pa.array(units.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), spelled, cells], ["row", "unit", "cells"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), spelled, cells], ["row", "n", "unit", "cells"])
 
-    placed = staged(vectors.mapInArrow(place, "row long, unit array<double>, cells array<long>"), "cells")
-    spread = placed.select("row", "unit", "cells", F.explode("cells").alias("cell"))
-    blocks = (spread.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    placed = staged(vectors.mapInArrow(place, "row long, n long, unit array<double>, cells array<long>"), "cells")
+    spread = placed.select("row", "n", "unit", "cells", F.explode("cells").alias("cell"))
+    blocks = staged(spread.groupBy("cell").agg(F.count("*").alias("all")).where(F.col("all") > 1)
+                    .select("cell", F.ceil(F.col("all") / BLOCK).alias("blocks")), "blocks")
     spread = spread.join(blocks, "cell").withColumn("own", F.pmod(F.xxhash64("row"), F.col("blocks")))
     spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
 
     def compare(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         cell, low, high = (k.as_py() for k in key)
         group = group.combine_chunks()
-        ids, own, unit, cells = (group.column(c).chunk(0) for c in ("row", "own", "unit", "cells"))
-        ids, own = ids.to_numpy(), own.to_numpy()
+        ids, own, n, unit, cells = (group.column(c).chunk(0) for c in ("row", "own", "n", "unit", "cells"))
+        ids, own, n = ids.to_numpy(), own.to_numpy(), n.to_numpy()
         unit, cells = (x.flatten().to_numpy().reshape(len(ids), -1) for x in (unit, cells))
         order = np.argsort(ids, kind="stable")
-        ids, own, unit, cells = ids[order], own[order], unit[order], cells[order]
+        ids, own, n, unit, cells = ids[order], own[order], n[order], unit[order], cells[order]
         a = np.nonzero(own == low)[0]
         b = np.nonzero(own == high)[0]
         i, j = links_between(unit[a], unit[b], turns[0], threshold)
@@ -155,7 +171,9 @@ def _linked(vectors: DataFrame, size: int, count: int, threshold: float) -> Data
         for earlier in range(cell >> bits):
             new = cells[i, earlier] != cells[j, earlier]
             i, j = i[new], j[new]
-        links = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
+        links = np.zeros(len(ids), np.int64)
+        np.add.at(links, i, n[j])
+        np.add.at(links, j, n[i])
         some = links > 0
         return pa.table({"row": ids[some], "links": links[some], "root": ids[_roots(len(ids), i, j)][some]})
 
