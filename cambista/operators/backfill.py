@@ -8,7 +8,7 @@ bounded by what the user asked for; everything else is equi-joins on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambista.functions import day_first
@@ -75,3 +75,20 @@ def accepted_rows(classified: DataFrame) -> DataFrame:
                        F.lit(DESK_CURRENCY).alias("moneda"), F.lit(None).cast("string").alias("operacion"),
                        *(none | {"promedio_ponderado": F.col("r.tc_fix").alias("promedio_ponderado")}).values(),
                        F.lit(None).cast("long").alias("load_id"), F.lit(None).cast("timestamp").alias("generated_utc"), "feed", "fecha_iso")
+
+
+def backfill_plan(missing: DataFrame, responses: DataFrame) -> DataFrame:
+    """The date ranges that each feed still has to request.
+
+    ``missing`` has the weekdays without a publication (``feed, fecha_iso``). A date is settled
+    if a response brought rows for it, also those of another date: the source then published
+    nothing that day. Weekdays are numbered without weekends, so neighbours in a range keep
+    the same distance to their place among the feed's open dates.
+    """
+    settled = responses.where("error is null and n_rows > 0 and fecha_iso is not null").select("feed", F.col("requested").alias("fecha_iso"))
+    still_open = missing.join(settled.distinct(), ["feed", "fecha_iso"], "left_anti")
+    days = F.date_diff("fecha_iso", F.lit("1970-01-05").cast("date"))  # a Monday
+    weekday = F.floor(days / 7) * 5 + F.pmod(days, F.lit(7))
+    place = F.row_number().over(Window.partitionBy("feed").orderBy("fecha_iso"))
+    return (still_open.withColumn("range", weekday - place).groupBy("feed", "range")
+            .agg(F.min("fecha_iso").alias("start_date"), F.max("fecha_iso").alias("end_date"), F.count("*").alias("n_dates")).drop("range"))

@@ -48,3 +48,9 @@ def backfill_run(spark: SparkSession, base: str, out: str | None = None) -> Data
     write_partitioned(B.accepted_rows(classified), f"{out}/accepted", ["feed", "fecha_iso"])
     B.backfill_report(requests, classified).write.mode("overwrite").json(f"{out}/report")
     return classified
+
+
+def backfill_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The date ranges that each average-rate feed still has to request."""
+    _, responses, archived = _inputs(spark, base)
+    return B.backfill_plan(R.rates_missing_dates(archived), responses)

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from cambista import schemas
+from cambista.operators import backfill as B
 from cambista.operators import history as H
 from cambista.operators import market_analysis as MA
 from cambista.operators import rates as R
@@ -74,3 +75,11 @@ def test_comovement_uses_common_days_only(spark):
     got = {r.symbol: (r.n, r.correlation and round(r.correlation, 9), r.beta and round(r.beta, 9))
            for r in MA.currency_comovement(table, catalog, "REF").collect()}
     assert got == {"TWICE": (3, 1.0, 2.0), "FLAT": (2, None, 0.0), "ONCE": (0, None, None), "NONE": (0, None, None)}
+
+
+def test_open_dates_join_over_weekends_only(spark):
+    # Friday 5 and Monday 8 are open, Wednesday 10 too; Thursday 11 was answered with another date.
+    missing = spark.createDataFrame([("f", D[day - 1]) for day in (5, 8, 10, 11, 12)], "feed string, fecha_iso date")
+    responses = spark.createDataFrame([(1, 1, "f", D[10], D[8], 9, None, None), (2, 1, "f", D[9], None, 0, None, None),
+                                       (3, 1, "f", D[4], D[4], 9, None, "timeout")], schemas.BACKFILL_RESPONSES)
+    assert _rows(B.backfill_plan(missing, responses)) == [("f", D[9], D[9], 1), ("f", D[11], D[11], 1), ("f", D[4], D[7], 2)]
