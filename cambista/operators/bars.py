@@ -50,6 +50,14 @@ def close_clean(ticks: DataFrame) -> DataFrame:
     return tick_dedup(valid_ticks(ticks).select("symbol", "ts", "seq", "close"))
 
 
+def emit_buckets() -> Column:
+    """Emit a 15-minute bar (``ts`` is its start) once for its own bucket and once for its day,
+    as columns ``interval`` and ``ts``."""
+    day = F.window("ts", INTERVAL_LENGTH[DAILY]).start
+    return F.inline(F.array(F.struct(F.lit(INTRADAY).alias("interval"), F.col("ts").alias("ts")),
+                            F.struct(F.lit(DAILY).alias("interval"), day.alias("ts"))))
+
+
 def bars_resample(ticks: DataFrame) -> DataFrame:
     """Close per symbol and tumbling UTC bucket, at 15 minutes and at 1 day.
 
@@ -66,10 +74,7 @@ def bars_resample(ticks: DataFrame) -> DataFrame:
     quarter = (valid.groupBy("symbol", F.window("ts", INTERVAL_LENGTH[INTRADAY]).start.alias("ts"))
                .agg(F.max(key).alias("k"), F.max_by("close", key).alias("close"),
                     F.count_distinct("seq").alias("n_ticks")))
-    day = F.window("ts", INTERVAL_LENGTH[DAILY]).start
-    buckets = F.array(F.struct(F.lit(INTRADAY).alias("interval"), F.col("ts").alias("ts")),
-                      F.struct(F.lit(DAILY).alias("interval"), day.alias("ts")))
-    both = quarter.select("symbol", "k", "close", "n_ticks", F.inline(buckets))
+    both = quarter.select("symbol", "k", "close", "n_ticks", emit_buckets())
     bars = (both.groupBy("symbol", "interval", "ts")
             .agg(F.max("k").alias("k"), F.max_by("close", "k").alias("close"), F.sum("n_ticks").alias("n_ticks")))
     return bars.select("symbol", "interval", "ts", key_seq(F.col("k")).alias("seq"), "close",

@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cambista.functions import is_valid_price
-from cambista.operators.bars import DAILY, DAILY_DAYS, INTRADAY, INTRADAY_DAYS, as_utc
-from cambista.operators.snapshot import quotes_from_summary
+from cambista.functions.ordering import key_seq, order_key
+from cambista.operators.bars import (DAILY, DAILY_DAYS, INTERVAL_LENGTH, INTRADAY, INTRADAY_DAYS, as_utc, emit_buckets,
+                                     lookback_bounds, valid_ticks)
+from cambista.operators.snapshot import quotes_from_summary, series_quotes
 
 RUN_STEP_MINUTES = 15
 # Scheduled runs start at minute 7 of the hour and repeat every 15 minutes.
@@ -119,15 +121,18 @@ def newer_pair_cut(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cut", cut).drop("next_in_day", "yz", "a1", "a2")
 
 
-def replay_summary(bars: DataFrame, first: dt.datetime, n_runs: int) -> DataFrame:
+def replay_summary(bars: DataFrame, first: dt.datetime, n_runs: int, wanted: DataFrame | None = None) -> DataFrame:
     """Per symbol and run index ``k``: the bars able to matter at that run, as
-    ``intraday`` and ``daily`` arrays ordered by time."""
+    ``intraday`` and ``daily`` arrays ordered by time. ``wanted`` holds the ``k`` to
+    compute, by default all."""
     step = RUN_STEP_MINUTES * _MICROS_PER_MINUTE
     spans = effective_intervals(bars)
     lo = F.greatest(_run_index(F.col("start"), first, step, ceil=True), F.lit(0))
     hi = F.least(_run_index(F.col("end"), first, step, ceil=True) - 1, F.lit(n_runs - 1))
     runs = spans.filter(lo <= hi).select("symbol", "interval", "ts", "close",
                                          F.explode(F.sequence(lo, hi)).alias("k"))
+    if wanted is not None:
+        runs = runs.join(wanted, "k", "left_semi")
     bar = F.struct("ts", "close")
     return runs.groupBy("symbol", "k").agg(
         F.array_sort(F.collect_list(F.when(F.col("interval") == INTRADAY, bar))).alias("intraday"),
@@ -154,6 +159,48 @@ def snapshot_replay(bars: DataFrame, catalog: DataFrame, first_date: dt.date, la
                          "direction", "price_time", "status")
 
 
+def tick_bar_versions(ticks: DataFrame, first: dt.datetime, n_runs: int) -> DataFrame:
+    """The bars that ticks formed, one row per bar and run at which more of its ticks had arrived.
+
+    A run sees the ticks that were both traded and received by then, so a late tick
+    changes its bar only from the next run on. Each version holds the close of the
+    bar's latest tick so far. The ticks are reduced to one row per quarter hour and
+    run of arrival before anything else.
+    """
+    step = RUN_STEP_MINUTES * _MICROS_PER_MINUTE
+    arrived = F.greatest(_run_index(F.greatest("ts", "received_at"), first, step, ceil=True), F.lit(0))
+    key = order_key(F.col("ts"), F.col("seq"))
+    seen = valid_ticks(ticks).withColumn("run", arrived).where(F.col("run") < n_runs)
+    quarters = (seen.groupBy("symbol", "run", F.window("ts", INTERVAL_LENGTH[INTRADAY]).start.alias("ts"))
+                .agg(F.max(key).alias("k"), F.max_by("close", key).alias("close")))
+    bars = (quarters.select("symbol", "run", "k", "close", emit_buckets()).groupBy("symbol", "interval", "ts", "run")
+            .agg(F.max("k").alias("k"), F.max_by("close", "k").alias("close")))
+    so_far = Window.partitionBy("symbol", "interval", "ts").orderBy("run")
+    latest = bars.select("symbol", "interval", "ts", "run", F.max(F.struct("k", "close")).over(so_far).alias("last"))
+    run_time = F.timestamp_micros(F.lit(int(first.timestamp() * 1_000_000)) + F.col("run") * F.lit(step))
+    return latest.select("symbol", "interval", "ts", key_seq(F.col("last.k")).alias("seq"), F.col("last.close").alias("close"),
+                         run_time.alias("fetched_at"))
+
+
+def quotes_from_ticks(ticks: DataFrame, catalog: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ok quotes that each run in ``runs(run_time)`` would have made from the ticks received by then.
+
+    Run times lie on the schedule. Only ticks that a lookback of these runs can reach
+    are read, and only these runs are computed.
+    """
+    ends = runs.agg(F.unix_micros(F.min("run_time")), F.unix_micros(F.max("run_time"))).first()
+    # Without runs there is nothing to compute; any span then gives an empty table.
+    low, high = (dt.datetime.fromtimestamp((end or 0) // 1_000_000, dt.timezone.utc) for end in ends)
+    step = RUN_STEP_MINUTES * _MICROS_PER_MINUTE
+    reachable = ticks.where((F.col("ts") >= F.lit(lookback_bounds(low, DAILY_DAYS))) & (F.col("ts") <= F.lit(high)))
+    n_runs = int((high - low).total_seconds()) // (RUN_STEP_MINUTES * 60) + 1
+    known = reachable.join(catalog.select("symbol"), "symbol", "left_semi")
+    wanted = runs.select(_run_index(F.col("run_time"), low, step, ceil=False).alias("k"))
+    summary = replay_summary(tick_bar_versions(known, low, n_runs), low, n_runs, wanted)
+    run_time = F.timestamp_micros(F.lit(int(low.timestamp() * 1_000_000)) + F.col("k") * F.lit(step))
+    return series_quotes(summary.withColumn("run_time", run_time).join(catalog, "symbol"), ("symbol", "run_time"))
+
+
 def replay_dates(bars: DataFrame) -> tuple[dt.date, dt.date]:
     """First and last UTC bar dates (one scalar aggregate)."""
     row = bars.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()

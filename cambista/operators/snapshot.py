@@ -85,7 +85,11 @@ def quotes_from_summary(catalog: DataFrame, summary: DataFrame, on: tuple[str, .
     list, and adaptive execution broadcasts it only when its measured size is under
     the threshold.
     """
-    joined = catalog.join(summary, list(on), "left")
+    return series_quotes(catalog.join(summary, list(on), "left"), on)
+
+
+def series_quotes(joined: DataFrame, on: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """One quote per row of catalog columns with its ``intraday`` and ``daily`` series."""
     empty = F.array().cast(T.ArrayType(T.StructType([
         T.StructField("ts", T.TimestampType()), T.StructField("close", T.DoubleType())])))
     intraday = F.coalesce(F.col("intraday"), empty)
@@ -185,9 +189,9 @@ def snapshot_counts(quotes: DataFrame) -> DataFrame:
                       F.count_if(F.col("status") == "error").alias("error_count"))
 
 
-def run_time_columns(run_time: dt.datetime | str, zone: str = LOCAL_ZONE) -> dict[str, Column]:
-    """The run instant as ISO text in UTC and in the local zone."""
-    ts = F.lit(as_utc(run_time)).cast(T.TimestampType())
+def run_time_columns(run_time: dt.datetime | str | Column, zone: str = LOCAL_ZONE) -> dict[str, Column]:
+    """The run instant as ISO text in UTC and in the local zone. Rows of many runs name a column for it."""
+    ts = run_time if isinstance(run_time, Column) else F.lit(as_utc(run_time)).cast(T.TimestampType())
     return {"utc": iso_instant(ts), "local": iso_instant(ts, zone)}
 
 

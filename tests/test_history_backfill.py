@@ -97,3 +97,25 @@ def test_history_sink_writes_nothing_without_landed_history(spark):
     assert back.count() == 0
     assert "snapshot_date" in back.columns
     assert not os.path.exists(os.path.join(out, "history"))
+
+
+def test_missed_runs_are_filled_from_the_ticks_received_by_then(spark):
+    # Made-up ticks around two recorded runs; the runs due at 10:22 and 10:37 are missing between them.
+    def at(hour, minute):
+        return dt.datetime(2024, 1, 2, hour, minute, tzinfo=dt.timezone.utc)
+
+    ticks = spark.createDataFrame([
+        ("A", at(10, 1), 1, "10", at(10, 2)), ("A", at(10, 16), 2, "11", at(10, 30)),
+        ("A", at(10, 16), 2, "11", at(10, 30)), ("A", at(10, 20), 3, "n/a", at(10, 21)), ("B", at(10, 1), 4, "5", at(10, 50))],
+        "symbol string, ts timestamp, seq long, close string, received_at timestamp")
+    catalog = spark.createDataFrame([("A", "a", None, 0), ("B", "b", None, 1)], "symbol string, name string, category string, ordinal int")
+    store = os.path.join(tempfile.mkdtemp(prefix="missed-"), "store")
+    recorded = [(f"2024-01-02T05:{m}-05:00", f"2024-01-02T10:{m}+00:00", "A", "a", None, 9.0, None, None, None, "flat", "x") for m in ("07:03", "52:04")]
+    PH.write_history(spark.createDataFrame(recorded, COLS), store)
+    added = PH.fill_missed_runs(spark, store, ticks, catalog).collect()
+    assert sorted((r.snapshot_time_lima, r.symbol, r.price, r.previous_close, r.price_time) for r in added) == [
+        ("2024-01-02T05:22:00-05:00", "A", 10.0, None, "2024-01-02T10:00:00+00:00"),
+        ("2024-01-02T05:37:00-05:00", "A", 11.0, 10.0, "2024-01-02T10:15:00+00:00")]
+    assert PH.fill_missed_runs(spark, store, ticks, catalog).count() == 0
+    stored = [tuple(r) for r in PH.read_history(spark, store).select(*H.HISTORY_COLUMNS).collect()]
+    assert len(stored) == 4 and set(recorded) <= set(stored)
