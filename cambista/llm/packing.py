@@ -95,8 +95,9 @@ Piece = tuple[int, int, int]  # position of the document in its window, first id
 def pack(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> tuple[list[tuple[int, list[Piece]]], list[Piece]]:
     """Pack documents of the given lengths; return full sequences ``(tier, pieces)`` and the pieces left over.
 
-    Every sequence holds exactly the largest tier's number of ids; ``tier`` says which
-    tier opened it. Each id lies in one piece. What is left over fills less than one sequence.
+    Every sequence holds exactly its tier's number of ids: the longest piece waiting opens
+    one of its own tier, and shorter tiers fill what its tier leaves free. Each id lies in
+    one piece. What is left over fills less than one sequence.
     """
     size = tiers[-1]
     full: list[tuple[int, list[Piece]]] = []
@@ -111,7 +112,7 @@ def pack(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> tuple[list[tuple
     part: list[Piece] = []
     while any(waiting.values()):
         opened = next(t for t in reversed(tiers) if waiting[t])
-        part, room = [], size
+        part, room = [], opened
         while room:
             # The longest tier that still fits a whole piece; else cut one from the shortest tier left.
             tier = next((t for t in reversed(tiers) if waiting[t] and waiting[t][0][2] <= room), None)
@@ -201,8 +202,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
 
         def packed(last: bool) -> Iterator[pa.RecordBatch]:
             full, left = pack([len(w[3]) for w in window], tiers)
-            full.sort(key=lambda s: (len(s[1]), s[0]))  # deal sequences of many and of few pieces over all steps alike
-            steps = max(1, len(full) * size // STEP_TOKENS)
+            full.sort(key=lambda s: (s[0], len(s[1])))  # deal every tier, and sequences of many and of few pieces, over all steps alike
+            steps = max(1, sum(s[0] for s in full) // STEP_TOKENS)
             yield from rows([s for k in range(steps) for s in full[k::steps]])
             if last:
                 yield from rows([(next((t for t in tiers if n <= t), size), part) for part in powers(left) if (n := sum(p[2] for p in part))])
