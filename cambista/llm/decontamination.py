@@ -5,16 +5,16 @@
 2. A randomised singular value decomposition of the weighted passages, summed over all
    partitions, finds the directions in which passages near the benchmark vary most.
 3. Every passage of every document is projected there and compared with the passages of
-   the items by cosine.
-4. Places with as many of an item's words as a match needs are candidates too, whatever
-   their cosine: short or much edited items are diluted by the text around them.
-5. Around each candidate, the longest common subsequence of content words with the whole
+   the items by cosine. Short items are compared with passages of about their own length,
+   so that the text around them doesn't dilute them.
+4. Around each candidate, the longest common subsequence of content words with the whole
    item decides. A weaker match counts if the item's answer is there as well.
 
-A passage can be no more similar to an item than the share of its weight that lies on
-words of the benchmark, so passages below that bound are passed over at once. Words are
-counted in a fixed number of hash buckets, so no table grows with the vocabulary, and
-items are searched for in blocks of bounded size.
+Only words of the benchmark count in the latent space, so a passage with half of an
+item's words replaced still points the item's way. A passage with a few common words may
+do so too, but it doesn't reach far enough to be a candidate. Words are counted in a fixed
+number of hash buckets, so no table grows with the vocabulary, and items are searched for
+in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -30,9 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-WINDOW, STRIDE = 24, 12
-RANK = 48
-COSINE = 0.6
+WINDOW, STRIDE = 24, 12  # passages that the latent space is fitted on
+WIDTHS = (6, 12, 24)  # passages that are searched: an item is compared with the narrowest that holds it, else the widest
+RANK = 64
+NEAR = 0.6  # least share of a fitted passage's length, as a vector, on words of the benchmark
+COSINE = 0.4  # least similarity of a candidate, set by measured recall
+CARRIED = 0.2  # least part of the item's own length that a candidate has in the item's direction
 COMMON = 0.6  # share of an item's content words that must occur in order
 PARAPHRASED = 0.4  # enough if the answer is there
 ANSWERED = 0.5  # share of the answer's content words that must occur
@@ -40,6 +43,7 @@ FREQUENT, FEW = 0.2, 20  # words in more than this share of the distinct texts a
 LEAST = 0.1  # weight of common words, so that passages made only of them can be compared
 BLOCK_WORDS = 200_000
 PART_WORDS = 1 << 14  # words of documents that are looked up together
+COMPARED = 1 << 22  # cosines computed at a time
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _SIGNS = b".,;:!?\"'()[]{}<>*_`|"
 
@@ -70,56 +74,21 @@ class Search:
     weights: np.ndarray  # by bucket
     content: np.ndarray  # buckets of content words
     known: np.ndarray = field(init=False)  # buckets of the block's items
-    basis: np.ndarray | None = None
-    queries: np.ndarray | None = None
-    owner: np.ndarray | None = None
-    first: np.ndarray = field(init=False)  # where each bucket's items start in ``holders``
-    holders: np.ndarray = field(init=False)
-    needed: np.ndarray = field(init=False)  # fewest words of each item in a match
-    reach: np.ndarray = field(init=False)  # words over which they may be spread
-    step: np.ndarray = field(init=False)  # starts within so many words are tried together
+    loads: np.ndarray | None = None  # weighted latent directions of the items' words; the first row is zero
+    slots: np.ndarray | None = None  # each bucket's row in ``loads``
+    # By width: directions of the items' passages, their lengths, the items and where in them the passages start.
+    queries: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         self.known = np.zeros(BUCKETS, bool)
         for item in self.items:
             self.known[item.buckets] = True
-        wanted = [self.wanted(item) for item in self.items]
-        words = [np.unique(w) for w in wanted]
-        buckets = np.concatenate(words)
-        self.first = np.searchsorted(np.sort(buckets), np.arange(BUCKETS + 1))
-        holders = np.repeat(np.arange(len(words)), [len(w) for w in words])[np.argsort(buckets, kind="stable")]
-        self.holders = holders.astype(np.min_scalar_type(len(words)))
-        self.needed = np.array([int(np.ceil(PARAPHRASED * len(w) - 1e-9)) for w in wanted])
-        self.step = np.array([max(1, len(item.buckets) // 4) for item in self.items])
-        self.reach = np.array([len(item.buckets) for item in self.items]) + self.step
 
     def wanted(self, item: Item) -> np.ndarray:
         """The item's words that a match is measured by: content words, or all if those are few."""
         content = item.buckets[self.content[item.buckets]]
         return content if len(content) >= 4 else item.buckets
 
-    def sharing(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Places ``(start, item)`` from which a document has as many of the item's words as a match needs."""
-        for low in range(0, len(ids), PART_WORDS):
-            part = ids[low:low + PART_WORDS + int(self.reach.max())]
-            n = self.first[part + 1] - self.first[part]
-            before = np.cumsum(n) - n
-            places = np.repeat(np.arange(len(part)), n)
-            items = self.holders[np.arange(len(places)) + np.repeat(self.first[part] - before, n)]
-            order = np.argsort(items, kind="stable")
-            places, items = places[order] + low, items[order]
-            last = np.arange(len(items)) + self.needed[items] - 1
-            at = np.nonzero(last < len(items))[0]
-            at = at[(items[last[at]] == items[at]) & (places[last[at]] - places[at] < self.reach[items[at]])]
-            at = at[np.searchsorted(ends, places[at], "right") == np.searchsorted(ends, places[last[at]], "right")]
-            cells = places[at] // self.step[items[at]]
-            new = np.append(True, (np.diff(cells) != 0) | (items[at][1:] != items[at][:-1]))[:len(at)]
-            yield from zip(places[at[new]].tolist(), items[at[new]].tolist())
-
-    def cosine(self, ids: np.ndarray, item: int) -> float:
-        """Highest latent similarity of one passage to the item's passages."""
-        return float((_unit(self.project(ids[None, :], self.basis)) @ self.queries[self.owner == item].T).max())
-
     def passages(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and bucket rows of the passages that can be similar to an item; short ones end in -1."""
         starts = np.arange(0, max(1, len(ids) - WINDOW + STRIDE), STRIDE)
@@ -127,7 +96,7 @@ class Search:
         square = np.where(padded < 0, 0.0, self.weights[padded] ** 2)
         total = np.concatenate([[0.0], np.cumsum(square)])
         inside = np.concatenate([[0.0], np.cumsum(np.where(self.known[padded], square, 0.0))])
-        near = inside[starts + WINDOW] - inside[starts] >= COSINE ** 2 * (total[starts + WINDOW] - total[starts]) + 1e-9
+        near = inside[starts + WINDOW] - inside[starts] >= NEAR ** 2 * (total[starts + WINDOW] - total[starts]) + 1e-9
         starts = starts[near]
         return starts, padded[starts[:, None] + np.arange(WINDOW)]
 
@@ -137,18 +106,40 @@ class Search:
 
     def prepare(self, basis: np.ndarray) -> None:
         """Project the items' passages, one for every third position."""
-        self.basis, rows, owner = basis, [], []
-        for at, item in enumerate(self.items):
-            padded = np.concatenate([item.buckets, np.full(WINDOW, -1)])
-            starts = np.arange(0, max(1, len(item.buckets) - WINDOW + 3), 3)
-            rows.append(padded[starts[:, None] + np.arange(WINDOW)])
-            owner.append(np.full(len(starts), at))
-        self.owner = np.concatenate(owner)
-        self.queries = _unit(self.project(np.concatenate(rows), basis))
-
-
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+        words = np.nonzero(self.known)[0]
+        self.slots = np.zeros(BUCKETS, np.int32)
+        self.slots[words] = np.arange(1, len(words) + 1)
+        self.loads = np.concatenate([np.zeros((1, basis.shape[1])), basis[words] * self.weights[words, None]]).astype(np.float32)
+        widths = np.array([next((w for w in WIDTHS if len(item.buckets) <= w), WIDTHS[-1]) for item in self.items])
+        for width in np.unique(widths).tolist():
+            rows, owner, offset = [], [], []
+            for at in np.nonzero(widths == width)[0].tolist():
+                ids = self.items[at].buckets
+                starts = np.arange(0, max(1, len(ids) - width + 3), 3)
+                rows += [self.loads[self.slots[ids[k:k + width]]].sum(0) for k in starts.tolist()]
+                owner.append(np.full(len(starts), at))
+                offset.append(starts)
+            long = np.maximum(np.linalg.norm(rows, axis=1), 1e-6).astype(np.float32)
+            self.queries.append((width, np.stack(rows) / long[:, None], long, np.concatenate(owner), np.concatenate(offset)))
+
+    def similar(self, ids: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Places ``(start, item, cosine)`` where an item would start if the similar passage there were its own."""
+        for low in range(0, len(ids), PART_WORDS):
+            part = np.zeros(min(PART_WORDS, len(ids) - low) // WIDTHS[-1] * WIDTHS[-1] + 2 * WIDTHS[-1], np.int32)
+            part[:len(ids) - low] = self.slots[ids[low:low + len(part)]]
+            for width, queries, long, owner, offset in self.queries:
+                third = width // 3  # passages start at every third of their width
+                sums = np.einsum("ijk->ik", self.loads[part].reshape(-1, third, self.loads.shape[1]))
+                rows = sums[:-2] + sums[1:-1] + sums[2:]
+                size = np.linalg.norm(rows, axis=1)
+                every = np.nonzero(size >= CARRIED * long.min())[0]  # the others reach no item's passage
+                step = max(1, COMPARED // len(queries))
+                for some in (every[k:k + step] for k in range(0, len(every), step)):
+                    near = rows[some] @ queries.T
+                    i, j = np.nonzero(near >= CARRIED * long)
+                    cosine = near[i, j] / size[some[i]]
+                    i, j, cosine = (x[cosine >= COSINE] for x in (i, j, cosine))
+                    yield from zip((low + some[i] * third - offset[j]).tolist(), owner[j].tolist(), cosine.tolist())
 
 
 def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
@@ -225,7 +216,8 @@ def latent_basis(docs: DataFrame, search: Search, rank: int = RANK) -> np.ndarra
     if sums.num_rows:
         total[sums.column(0).to_numpy()] = np.stack([sums.column(f"d{k}").to_numpy() for k in range(rank)], axis=1)
     for item in search.items:  # items that no document resembles need their directions too
-        _add_passages(total, search, item.buckets[None, :], start)
+        for at in range(0, len(item.buckets), STRIDE):
+            _add_passages(total, search, item.buckets[None, at:at + WINDOW], start)
     return np.linalg.qr(total)[0].astype(np.float32)
 
 
@@ -235,38 +227,24 @@ def _add_passages(total: np.ndarray, search: Search, rows: np.ndarray, start: np
     np.add.at(total, ids, search.project(rows, start)[at] * search.weights[ids, None].astype(np.float32))
 
 
-def _similar(search: Search, ids: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """Passages ``(start, item, cosine)`` that are similar to an item in the latent space."""
-    starts, rows = search.passages(ids)
-    for k in range(0, len(rows), 2000):
-        near = _unit(search.project(rows[k:k + 2000], search.basis)) @ search.queries.T
-        for i, j in zip(*np.nonzero(near >= COSINE)):
-            yield int(starts[k + i]), int(search.owner[j]), float(near[i, j])
-
-
 def _found(docs: DataFrame, search: Search) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, ids, ends in _streams(batches, 1):
             best: dict[tuple[int, int], tuple[float, bool, float]] = {}
             tried: set[tuple[int, int, int]] = set()
-            for at, owner, cosine in _similar(search, ids):
+            for at, owner, cosine in search.similar(ids):
                 item = search.items[owner]
-                reach = len(item.buckets)
-                first, last = np.searchsorted(ends, [at, min(at + WINDOW, len(ids)) - 1], "right")
+                length = len(item.buckets)
+                slack = max(2, length // 4)  # words that an edited item may have more, or be shifted by
+                cell = at // slack
+                first, last = np.searchsorted(ends, [max(at, 0), min(max(at, 0) + length, len(ids)) - 1], "right")
                 for doc in range(first, last + 1):  # a passage may span the end of a text
-                    if (place := (doc, owner, at // max(STRIDE, reach // 2))) in tried:
+                    if (place := (doc, owner, cell)) in tried:
                         continue
                     tried.add(place)
-                    begin = ends[doc - 1] if doc else 0
-                    part = ids[max(begin, at - reach - STRIDE):min(ends[doc], at + WINDOW + reach + max(STRIDE, reach // 2))]
-                    if match := _verified(search, item, part):
+                    begin = max(ends[doc - 1] if doc else 0, (cell - 1) * slack)
+                    if match := _verified(search, item, ids[begin:max(begin, min(ends[doc], (cell + 2) * slack + length))]):
                         best[doc, item.item_id] = max(best.get((doc, item.item_id), (0.0, False, 0.0)), (*match, cosine))
-            for at, owner in search.sharing(ids, ends):
-                item, doc = search.items[owner], int(np.searchsorted(ends, at, "right"))
-                known = best.get((doc, item.item_id), (0.0, False, 0.0))
-                part = ids[at:min(ends[doc], at + search.reach[owner] + search.step[owner])]
-                if known[0] < 1 and (match := _verified(search, item, part)) and match > known[:2]:
-                    best[doc, item.item_id] = (*match, max(known[2], search.cosine(part[:WINDOW], owner)))
             docs_found = [d for d, _ in best]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(docs_found, pa.int64())), pa.array([i for _, i in best], pa.int64()),
