@@ -102,21 +102,27 @@ def _average_as_raw(archive: DataFrame) -> DataFrame:
 
 
 def fold_archive(spark: SparkSession, path: str, batch_raw: DataFrame, kind: str) -> None:
-    """Fold one batch of raw rows of a feed kind into its stored archive."""
+    """Fold one batch of raw rows of a feed kind into its stored archive.
+
+    The archive has one folder per date, which all feeds share, so the number of files
+    follows the calendar and not the number of feeds. A date that the batch brings is
+    rewritten with the stored rows of its other feeds; other dates stay untouched.
+    """
     build = R.accounting_archive if kind == R.ACCOUNTING else R.average_archive
     schema = ACCOUNTING_ARCHIVE if kind == R.ACCOUNTING else AVERAGE_ARCHIVE
     as_raw = _accounting_as_raw if kind == R.ACCOUNTING else _average_as_raw
     fresh = build(batch_raw)
     stored = stored_archive(spark, path, schema)
     if stored is not None:
-        touched = fresh.select("feed", "fecha_iso").distinct()
+        touched = [r.fecha_iso for r in fresh.select("fecha_iso").distinct().collect()]
         # A repeated batch brings its loads again, whole: their stored rows give way.
-        competing = as_raw(stored.join(touched, DATE_PARTITIONS, "left_semi")
-                           .join(batch_raw.select("load_id").distinct(), "load_id", "left_anti"))
+        again = batch_raw.select(F.col("feed").alias("_feed"), F.col("load_id").alias("_load_id")).distinct()
+        competing = as_raw(stored.filter(F.col("fecha_iso").isin(touched)).join(
+            again, F.col("feed").eqNullSafe(F.col("_feed")) & (F.col("load_id") == F.col("_load_id")), "left_anti"))
         # The result replaces files it was read from: cut the lineage before writing.
-        fresh = cut_lineage(build(batch_raw.unionByName(competing)).join(touched, DATE_PARTITIONS, "left_semi"))
+        fresh = cut_lineage(build(batch_raw.unionByName(competing)))
     # Only a stored result is cheap to test for rows; in a fresh folder an empty one does no harm.
-    write_partitioned(fresh.select(*schema.fieldNames()), path, DATE_PARTITIONS, skip_empty=stored is not None)
+    write_partitioned(fresh.select(*schema.fieldNames()), path, ["fecha_iso"], skip_empty=stored is not None)
 
 
 def _ingest(spark: SparkSession, raw: DataFrame, kind: str, quarantined: DataFrame, schema: T.StructType,

@@ -5,7 +5,7 @@ The stream carries load records (one per attempt); each load's rows come from th
 landed raw tables by ``load_id``, a stream-static join. Each micro-batch:
 
 1. gathers the batch's raw rows and the stored archive rows of the same
-   ``(feed, date)`` and recomputes the standing load for those dates only, with the
+   dates and recomputes the standing load per feed for those dates only, with the
    batch rules (latest ``generated_utc``, ties to the greatest ``load_id``); stored
    rows re-type to themselves, so a stored date competes as its own load;
 2. overwrites exactly those dates in the archive (a failed or empty load touches no

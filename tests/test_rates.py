@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
+import tempfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from cambista import schemas
 from cambista.functions import shortest_number_text
 from cambista.operators import documents as D
 from cambista.operators import rates as R
+from cambista.plans import rates as plans
 
 ACC = "load_id long, feed string, fecha_publicada string, pais string, moneda string, tc string, " \
       "generated_utc timestamp, source_used string"
@@ -113,6 +116,23 @@ def test_republication_replaces_the_date_and_empty_load_changes_nothing(spark):
     assert [(r.pais, r.tc, r.load_id, r.pos) for r in rows] == [("A", Decimal("3.600000"), 2, 1)]
 
 
+def test_feeds_share_the_archive_folder_of_a_date(spark):
+    t1, t2 = dt.datetime(2024, 1, 5, 22), dt.datetime(2024, 1, 6, 9)
+    path = os.path.join(tempfile.mkdtemp(prefix="archive-"), "archive")
+    first = _acc(spark, [(n, f"f{n}", day, "A", "a", "3.5", t1, "p")
+                         for n in range(5) for day in ("04/01/2024", "05/01/2024")])
+    plans.fold_archive(spark, path, first, R.ACCOUNTING)
+    dates = ["fecha_iso=2024-01-04", "fecha_iso=2024-01-05"]
+    assert sorted(x for x in os.listdir(path) if "=" in x) == dates
+    untouched = os.listdir(os.path.join(path, dates[0]))
+    # One feed publishes a date again; its load number also stands for another feed's rows there.
+    plans.fold_archive(spark, path, _acc(spark, [(3, "f1", "05/01/2024", "B", "b", "3.6", t2, "p")]), R.ACCOUNTING)
+    rows = plans.stored_archive(spark, path, plans.ACCOUNTING_ARCHIVE).where("fecha_iso = '2024-01-05'").collect()
+    assert sorted((r.feed, r.pais, r.load_id) for r in rows) == [
+        ("f0", "A", 0), ("f1", "B", 3), ("f2", "A", 2), ("f3", "A", 3), ("f4", "A", 4)]
+    assert os.listdir(os.path.join(path, dates[0])) == untouched
+
+
 def test_latest_keeps_only_the_newest_date(spark):
     t = dt.datetime(2024, 1, 5, 22)
     raw = _acc(spark, [
