@@ -36,6 +36,7 @@ from cambista.operators.snapshot import quotes_from_summary, series_quotes
 RUN_STEP_MINUTES = 15
 # Scheduled runs start at minute 7 of the hour and repeat every 15 minutes.
 RUN_OFFSET_MINUTES = 7
+RUNS_PER_DAY = 24 * 60 // RUN_STEP_MINUTES
 _MICROS_PER_MINUTE = 60_000_000
 
 
@@ -124,19 +125,27 @@ def newer_pair_cut(rows: DataFrame) -> DataFrame:
 def replay_summary(bars: DataFrame, first: dt.datetime, n_runs: int, wanted: DataFrame | None = None) -> DataFrame:
     """Per symbol and run index ``k``: the bars able to matter at that run, as
     ``intraday`` and ``daily`` arrays ordered by time. ``wanted`` holds the ``k`` to
-    compute, by default all."""
+    compute, by default all.
+
+    Spans move to the tasks of their symbol and day of runs before they expand to runs,
+    so the shuffle carries spans, and the groups need no other one.
+    """
     step = RUN_STEP_MINUTES * _MICROS_PER_MINUTE
     spans = effective_intervals(bars)
     lo = F.greatest(_run_index(F.col("start"), first, step, ceil=True), F.lit(0))
     hi = F.least(_run_index(F.col("end"), first, step, ceil=True) - 1, F.lit(n_runs - 1))
-    runs = spans.filter(lo <= hi).select("symbol", "interval", "ts", "close",
-                                         F.explode(F.sequence(lo, hi)).alias("k"))
+    known = spans.select("symbol", "interval", "ts", "close", lo.alias("lo"), hi.alias("hi")).filter("lo <= hi")
+    days = F.sequence(F.floor(F.col("lo") / RUNS_PER_DAY), F.floor(F.col("hi") / RUNS_PER_DAY))
+    spread = known.select("*", F.explode(days).alias("run_day")).repartition("symbol", "run_day")
+    day_start = F.col("run_day") * RUNS_PER_DAY
+    runs = spread.select("symbol", "run_day", "interval", "ts", "close", F.explode(F.sequence(
+        F.greatest("lo", day_start), F.least(F.col("hi"), day_start + RUNS_PER_DAY - 1))).alias("k"))
     if wanted is not None:
-        runs = runs.join(wanted, "k", "left_semi")
+        runs = runs.join(F.broadcast(wanted), "k", "left_semi")
     bar = F.struct("ts", "close")
-    return runs.groupBy("symbol", "k").agg(
-        F.array_sort(F.collect_list(F.when(F.col("interval") == INTRADAY, bar))).alias("intraday"),
-        F.array_sort(F.collect_list(F.when(F.col("interval") == DAILY, bar))).alias("daily"))
+    return runs.groupBy("symbol", "run_day", "k").agg(
+        F.sort_array(F.collect_list(F.when(F.col("interval") == INTRADAY, bar))).alias("intraday"),
+        F.sort_array(F.collect_list(F.when(F.col("interval") == DAILY, bar))).alias("daily")).drop("run_day")
 
 
 def snapshot_replay(bars: DataFrame, catalog: DataFrame, first_date: dt.date, last_date: dt.date) -> DataFrame:

@@ -8,9 +8,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from cambista.functions import round_exact
 from cambista.operators import backfill as B
 from cambista.operators import history as H
 from cambista.plans import history as PH
+from cambista.session import shared_dir
 
 COLS = "snapshot_time_lima string, snapshot_time_utc string, symbol string, name string, category string, " \
        "price double, previous_close double, change double, change_pct double, direction string, price_time string"
@@ -119,3 +121,28 @@ def test_missed_runs_are_filled_from_the_ticks_received_by_then(spark):
     assert PH.fill_missed_runs(spark, store, ticks, catalog).count() == 0
     stored = [tuple(r) for r in PH.read_history(spark, store).select(*H.HISTORY_COLUMNS).collect()]
     assert len(stored) == 4 and set(recorded) <= set(stored)
+
+
+def test_a_fill_keeps_no_copy_of_the_rows_beside_the_store(spark):
+    # Made-up tick and two recorded runs with one missing between them.
+    at = dt.datetime(2024, 1, 2, 10, 1, tzinfo=dt.timezone.utc)
+    ticks = spark.createDataFrame([("A", at, 1, "10", at)], "symbol string, ts timestamp, seq long, close string, received_at timestamp")
+    catalog = spark.createDataFrame([("A", "a", None, 0)], "symbol string, name string, category string, ordinal int")
+    store = os.path.join(tempfile.mkdtemp(prefix="missed-"), "store")
+    PH.write_history(spark.createDataFrame(
+        [(f"2024-01-02T05:{m}:00-05:00", f"2024-01-02T10:{m}:00+00:00", "A", "a", None, 9.0, None, None, None, "flat", "x")
+         for m in ("07", "37")], COLS), store)
+    shared_dir(spark)
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(kept))
+    assert [r.snapshot_time_utc for r in PH.fill_missed_runs(spark, store, ticks, catalog).collect()] == ["2024-01-02T10:22:00+00:00"]
+    assert len(set(os.listdir(kept)) - before) == 1  # the times of the missed runs
+
+
+def test_rounding_follows_the_exact_binary_value(spark):
+    values = [2.675, 1.005, 0.5, 1.5, -0.4, 1e15 + 0.3, 516.2674595, 1234567.8901235, -2.5, 0.0000005, 1e-300, 7e11 + 0.126]
+    values += [n / 8 + 1 / 16 for n in range(-40, 40)] + [n * 1.0000005 for n in range(1, 400)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for digits in (0, 2, 4, 6):
+        got = df.select("v", round_exact(F.col("v"), digits).alias("r")).collect()
+        assert [r.r for r in got] == [float(round(r.v, digits)) for r in got]
